@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import changelog
-from ..sources.access_log import access_fields, ingest_access_log
-from ..sources.lines import FEEDS, feed_columns, ingest_feed
+from ..sources.access_log import access_parts, access_reason, access_time, ingest_access_log
+from ..sources.lines import FEEDS, feed_reason, ingest_feed, split_fields, typed_fields
 from ..sources.tables import read_table
 
 
@@ -64,16 +64,17 @@ def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is scanned once: the feed's validator is chosen per line by a
     CASE over ``source``, then counted with one partial aggregation.
     """
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_table(spark, data_dir, "log_lines").select("source", split_fields(F.col("line")).alias("_parts"))
     reason = F.lit("unknown source")
     for name, spec in FEEDS.items():
-        _, why = feed_columns(spec, F.col("line"))
+        typed = F.struct(*typed_fields(spec, F.col("_parts")))
+        why = feed_reason(spec, F.col("_parts"), {c: typed[c] for c in spec.columns})
         reason = F.when(F.col("source") == F.lit(name), why).otherwise(reason)
     log_counts = lines.select(F.col("source").alias("feed"), reason.alias("reason"))
 
-    access = read_table(spark, data_dir, "access_log")
-    access_reason = access_fields(F.col("line"))[1]
-    access_counts = access.select(F.lit("access").alias("feed"), access_reason.alias("reason"))
+    access = read_table(spark, data_dir, "access_log").select(access_parts(F.col("line")).alias("_p"))
+    access = access.select("_p", access_time(F.col("_p")).alias("ts"))
+    access_counts = access.select(F.lit("access").alias("feed"), access_reason(F.col("_p"), F.col("ts")).alias("reason"))
 
     users = changelog.parse_user_changes(read_table(spark, data_dir, "user_binlog"))
     user_counts = users.select(F.lit("user_change").alias("feed"), "reason")

@@ -17,22 +17,29 @@ ACCESS_COLUMNS = ["offset", "client", "user_id", "ts", "method", "url"]
 ACCESS_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 
 
-def access_fields(line: Column) -> tuple[list[Column], Column]:
-    """Typed request columns of a line, and its reject reason (null when accepted)."""
-    # Trailing spaces would give trailing empty fields, which are not counted.
-    parts = F.split(F.regexp_replace(F.coalesce(line, F.lit("")), " +\\z", ""), " ", -1)
-    when_text = F.get(parts, 3)
-    ts = F.when(when_text.rlike(DATE_TIME_DMY), parse_at_offset(when_text, ACCESS_TIME_PATTERN, "+00:00"))
-    cols = [F.get(parts, 0).alias("client"), F.get(parts, 1).alias("user_id"), ts.alias("ts"),
-            F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url")]
-    reason = first_failure((F.size(parts) >= 7, "fewer than 7 fields"), (ts.isNotNull(), "bad time"))
-    return cols, reason
+def access_parts(line: Column) -> Column:
+    """Fields of a line split on single spaces; trailing empty fields are dropped."""
+    return F.split(F.regexp_replace(F.coalesce(line, F.lit("")), " +\\z", ""), " ", -1)
+
+
+def access_time(parts: Column) -> Column:
+    text = F.get(parts, 3)
+    return F.when(text.rlike(DATE_TIME_DMY), parse_at_offset(text, ACCESS_TIME_PATTERN, "+00:00"))
+
+
+def access_reason(parts: Column, ts: Column) -> Column:
+    """Why a line is rejected; null when accepted."""
+    return first_failure((F.size(parts) >= 7, "fewer than 7 fields"), (ts.isNotNull(), "bad time"))
 
 
 def parse_access_lines(lines: DataFrame, line_col: str = "line", key: str = "offset") -> DataFrame:
     """Every line with its request columns, the raw ``line`` and a ``reason``."""
-    cols, reason = access_fields(F.col(line_col))
-    return lines.select(key, *cols, F.col(line_col).alias("line"), reason.alias("reason"))
+    split = lines.select(key, F.col(line_col).alias("line"), access_parts(F.col(line_col)).alias("_p"))
+    p = F.col("_p")
+    typed = split.select(key, "line", "_p", F.get(p, 0).alias("client"), F.get(p, 1).alias("user_id"),
+                         access_time(p).alias("ts"), F.get(p, 5).alias("method"), F.get(p, 6).alias("url"))
+    return typed.select(key, "client", "user_id", "ts", "method", "url", "line",
+                        access_reason(F.col("_p"), F.col("ts")).alias("reason"))
 
 
 def ingest_access_log(lines: DataFrame, on_error: str = "quarantine", line_col: str = "line",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import DATE_TIME_YMD, MINUS_INTEGER, first_failure, strict_decimal, strict_int, strict_long
 from ..functions.timecols import parse_at_offset
+from ..operators.rows import rows_where
 from .lines import split_parsed
 
 ENVELOPE = "struct<type:string,data:array<string>>"
@@ -36,14 +37,20 @@ def _fields(element: Column, names: tuple[str, ...]) -> Column:
 
 
 def envelope(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_env`` (type and data as element texts) and the message-level ``_why``."""
-    env = F.from_json(F.col(value_col), ENVELOPE)
+    """Adds ``_env`` (type and data as element texts) and the message-level ``_why``.
+
+    The envelope is parsed in its own projection, so the checks and the
+    field reads below reuse one parse per message.
+    """
+    parsed = messages.withColumn("_env", F.from_json(F.col(value_col), ENVELOPE)).withColumn(
+        "_obj", _is_object(F.col(value_col)))
+    env = F.col("_env")
     why = first_failure(
-        (_is_object(F.col(value_col)), "not a JSON object"),
+        (F.col("_obj"), "not a JSON object"),
         (env["data"].isNotNull(), "data missing or not an array"),
         (F.size(env["data"]) > 0, "data empty"),
     )
-    return messages.withColumn("_env", env).withColumn("_why", why)
+    return parsed.withColumn("_why", why).drop("_obj")
 
 
 def convert_trade(fields: Column) -> tuple[list[Column], Column]:
@@ -65,11 +72,13 @@ def convert_trade(fields: Column) -> tuple[list[Column], Column]:
 def parse_user_changes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Every message with the first changed row's fields and a ``reason`` (null when accepted)."""
     env = envelope(messages, value_col)
-    first = F.get(F.col("_env.data"), 0)
-    fields = _fields(first, USER_FIELDS)
-    why = F.coalesce(F.col("_why"), F.when(~F.coalesce(_is_object(first), F.lit(False)), F.lit("first row not an object")))
-    return env.select("offset", F.col("_env.type").alias("dml_type"), *[fields[n].alias(n) for n in USER_FIELDS],
-                      F.col(value_col).alias("value"), why.alias("reason"))
+    first = env.select("offset", F.col(value_col).alias("value"), "_env", "_why",
+                       F.get(F.col("_env.data"), 0).alias("_first"))
+    first = first.select("offset", "value", "_env", "_why", _fields(F.col("_first"), USER_FIELDS).alias("_f"),
+                         _is_object(F.col("_first")).alias("_fobj"))
+    why = F.coalesce(F.col("_why"), F.when(~F.coalesce(F.col("_fobj"), F.lit(False)), F.lit("first row not an object")))
+    return first.select("offset", F.col("_env.type").alias("dml_type"), *[F.col("_f")[n].alias(n) for n in USER_FIELDS],
+                        "value", why.alias("reason"))
 
 
 def ingest_user_changes(messages: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
@@ -79,24 +88,37 @@ def ingest_user_changes(messages: DataFrame, on_error: str = "quarantine") -> tu
 
 def user_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """``(rows, rejected)``: one row per object element of ``data``, with its position ``pos``."""
-    env = envelope(messages, value_col)
-    bad = env.where(F.col("_why").isNotNull()).select("offset", F.col(value_col).alias("value"),
-                                                    F.col("_why").alias("reason"))
-    elems = env.where(F.col("_why").isNull()).select(
+    env = envelope(messages, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
+    bad = rows_where(env, F.col("reason").isNotNull(), ["offset", "value", "reason"])
+    elems = rows_where(env, F.col("reason").isNull(), ["offset", "_env"]).select(
         "offset", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_e"))
     elems = elems.where(F.coalesce(_is_object(F.col("_e")), F.lit(False)))
-    fields = _fields(F.col("_e"), USER_FIELDS)
+    elems = elems.select("offset", "pos", "dml_type", _fields(F.col("_e"), USER_FIELDS).alias("_f"))
     rows = elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
-                        *[fields[n].alias(n) for n in USER_FIELDS])
+                        *[F.col("_f")[n].alias(n) for n in USER_FIELDS])
     return rows, bad
 
 
+def _convert_rows(df: DataFrame, keep: list[str], value: str, prior_why: Column | None) -> DataFrame:
+    """Typed trade columns from the ``_f`` text struct, converted once and then checked."""
+    cols, _ = convert_trade(F.col("_f"))
+    extra = [] if prior_why is None else [prior_why.alias("_prior")]
+    typed = df.select(*keep, value, *cols, *extra)
+    names = [c for c in TRADE_COLUMNS if c not in ("offset", "dml_type")]
+    why = first_failure((F.col("id").isNotNull(), "bad id"), (F.col("order_id").isNotNull(), "bad order_id"),
+                        (F.col("user_id").isNotNull(), "bad user_id"), (F.col("buy_count").isNotNull(), "bad buy_count"),
+                        (F.col("total_price").isNotNull(), "bad total_price"), (F.col("ts").isNotNull(), "bad create_time"))
+    if prior_why is not None:
+        why = F.coalesce(F.col("_prior"), why)
+    return typed.select(*keep, *names, value, why.alias("reason"))
+
+
 def parse_trade_changes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Every message with the first changed trade converted and a ``reason``."""
     env = envelope(messages, value_col)
-    cols, why = convert_trade(_fields(F.get(F.col("_env.data"), 0), TRADE_FIELDS))
-    return env.select("offset", F.col("_env.type").alias("dml_type"), *cols, F.col(value_col).alias("value"),
-                      F.coalesce(F.col("_why"), why).alias("reason"))
+    first = env.select("offset", F.col("_env.type").alias("dml_type"), F.col(value_col).alias("value"), "_why",
+                       _fields(F.get(F.col("_env.data"), 0), TRADE_FIELDS).alias("_f"))
+    return _convert_rows(first, ["offset", "dml_type"], "value", F.col("_why"))
 
 
 def ingest_trade_changes(messages: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
@@ -109,25 +131,25 @@ def trade_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[Da
 
     Rejected holds bad messages (``pos`` null) and failing elements alone.
     """
-    env = envelope(messages, value_col)
-    bad_messages = env.where(F.col("_why").isNotNull()).select(
-        "offset", F.lit(None).cast("int").alias("pos"), F.col(value_col).alias("value"), F.col("_why").alias("reason"))
-    elems = env.where(F.col("_why").isNull()).select(
-        "offset", F.col(value_col).alias("value"), F.col("_env.type").alias("dml_type"),
-        F.posexplode(F.col("_env.data")).alias("pos", "_e"))
-    cols, why = convert_trade(_fields(F.col("_e"), TRADE_FIELDS))
-    typed = elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type", *cols, "value",
-                         why.alias("reason"))
-    good = typed.where(F.col("reason").isNull()).select("offset", "pos", *TRADE_COLUMNS[1:])
-    bad = typed.where(F.col("reason").isNotNull()).select("offset", "pos", "value", "reason")
+    env = envelope(messages, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
+    bad_messages = rows_where(env, F.col("reason").isNotNull(), ["offset", "value", "reason"]).select(
+        "offset", F.lit(None).cast("int").alias("pos"), "value", "reason")
+    elems = rows_where(env, F.col("reason").isNull(), ["offset", "value", "_env"]).select(
+        "offset", "value", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_e"))
+    elems = elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type", "value",
+                         _fields(F.col("_e"), TRADE_FIELDS).alias("_f"))
+    typed = _convert_rows(elems, ["offset", "pos", "dml_type"], "value", None)
+    good = rows_where(typed, F.col("reason").isNull(), ["offset", "pos", *TRADE_COLUMNS[1:]])
+    bad = rows_where(typed, F.col("reason").isNotNull(), ["offset", "pos", "value", "reason"])
     return good, bad_messages.unionByName(bad)
 
 
 def change_elements(messages: DataFrame, names: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """``offset, pos, dml_type, *names`` (text) for every object element of well-formed messages."""
-    env = envelope(messages, value_col).where(F.col("_why").isNull())
+    env = rows_where(envelope(messages, value_col), F.col("_why").isNull(), ["offset", "_env"])
     elems = env.select("offset", F.col("_env.type").alias("dml_type"),
                        F.posexplode(F.col("_env.data")).alias("pos", "_e"))
     elems = elems.where(F.coalesce(_is_object(F.col("_e")), F.lit(False)))
-    fields = _fields(F.col("_e"), names)
-    return elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type", *[fields[n].alias(n) for n in names])
+    elems = elems.select("offset", "pos", "dml_type", _fields(F.col("_e"), names).alias("_f"))
+    return elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
+                        *[F.col("_f")[n].alias(n) for n in names])

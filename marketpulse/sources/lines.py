@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.rows import rows_where
 from ..functions.parsing import epoch_millis_text, epoch_seconds_text, first_failure, strict_int, strict_long
 
 LONG, INT, TEXT, EPOCH_S, EPOCH_MS = "long", "int", "text", "epoch_s", "epoch_ms"
@@ -60,23 +61,34 @@ def _typed(kind: str, text: Column) -> Column:
     return text
 
 
-def feed_columns(feed: Feed, line: Column) -> tuple[list[Column], Column]:
-    """Typed field columns of a feed's line and the reason it is rejected (null if not)."""
-    parts = F.split(F.coalesce(line, F.lit("")), ",", -1)
-    typed, checks = [], [(F.size(parts) >= len(feed.fields), f"fewer than {len(feed.fields)} fields")]
-    for i, (name, kind) in enumerate(feed.fields):
-        value = _typed(kind, F.get(parts, i))
-        typed.append(value.alias(name))
-        if kind != TEXT:
-            checks.append((value.isNotNull(), f"bad {name}"))
-    return typed, first_failure(*checks)
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields of a line, keeping empty ones."""
+    return F.split(F.coalesce(line, F.lit("")), ",", -1)
+
+
+def typed_fields(feed: Feed, parts: Column) -> list[Column]:
+    """Typed columns of a feed from its split fields (null where a field does not convert)."""
+    return [_typed(kind, F.get(parts, i)).alias(name) for i, (name, kind) in enumerate(feed.fields)]
+
+
+def feed_reason(feed: Feed, parts: Column, typed: dict[str, Column]) -> Column:
+    """Why a line is rejected, from its split fields and typed columns; null when accepted."""
+    checks = [(F.size(parts) >= len(feed.fields), f"fewer than {len(feed.fields)} fields")]
+    checks += [(typed[name].isNotNull(), f"bad {name}") for name, kind in feed.fields if kind != TEXT]
+    return first_failure(*checks)
 
 
 def parse_feed(lines: DataFrame, feed: str, line_col: str = "line", keep: tuple[str, ...] = ("offset",)) -> DataFrame:
-    """Every line with its typed fields, the raw ``line`` and a ``reason`` (null when accepted)."""
+    """Every line with its typed fields, the raw ``line`` and a ``reason`` (null when accepted).
+
+    The split and the conversions are separate projections, so each is
+    computed once per line and reused by the checks.
+    """
     spec = FEEDS[feed]
-    typed, reason = feed_columns(spec, F.col(line_col))
-    return lines.select(*keep, *typed, F.col(line_col).alias("line"), reason.alias("reason"))
+    split = lines.select(*keep, F.col(line_col).alias("line"), split_fields(F.col(line_col)).alias("_parts"))
+    typed = split.select(*keep, "line", "_parts", *typed_fields(spec, F.col("_parts")))
+    reason = feed_reason(spec, F.col("_parts"), {c: F.col(c) for c in spec.columns})
+    return typed.select(*keep, *spec.columns, "line", reason.alias("reason"))
 
 
 def guarded_key(key: str, line_col: str = "line") -> Column:
@@ -92,12 +104,12 @@ def split_parsed(parsed: DataFrame, columns: list[str], on_error: str, key: str
                  reject_cols: tuple[str, ...] = ("line",)) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)`` from rows carrying a ``reason``; ``on_error="fail"`` raises instead."""
     if on_error == "quarantine":
-        good = parsed.where(F.col("reason").isNull()).select(*columns)
-        bad = parsed.where(F.col("reason").isNotNull()).select(key, *reject_cols, "reason")
+        good = rows_where(parsed, F.col("reason").isNull(), columns)
+        bad = rows_where(parsed, F.col("reason").isNotNull(), [key, *reject_cols, "reason"])
         return good, bad
     if on_error == "fail":
         good = parsed.select(guarded_key(key), *[c for c in columns if c != key])
-        return good, parsed.where(F.lit(False)).select(key, *reject_cols, "reason")
+        return good, rows_where(parsed, F.lit(False), [key, *reject_cols, "reason"])
     raise ValueError("on_error is 'quarantine' or 'fail'")
 
 
