@@ -14,7 +14,7 @@ computed per offset range and carried across ranges through a small table
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ranking_report
@@ -131,3 +131,77 @@ SELECT window_end, CAST(rn AS INTEGER) AS rank, url, cnt FROM (
 LATE_ACCESS_ROWS_SQL = _PARSED + """
 SELECT "offset", client, user_id, ts, method, url FROM r WHERE lo > hi
 """
+
+
+def hot_pages_revisions(spark: SparkSession, data_dir: str, n: int = 3, size: str = "5 minutes",
+                        slide: str = "5 seconds", lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
+    """Every issue of every window's top ``n`` pages: on time, then once per accepted late row.
+
+    A window is first issued when the watermark passes its end, over the rows
+    that arrived before (revision 0).  Each later row still within the
+    lateness re-issues it (revisions 1, 2, ... in arrival order), with
+    ``trigger_offset`` the offset of that row.  Between two issues only the
+    late row's URL gains a request, so each issue is the top ``n`` of the
+    previous issue plus that URL: a fold per window over its late rows whose
+    state is ``n`` entries.  The last issue of a window equals its
+    ``hot_pages`` ranking.
+
+    Returns ``window_end, revision, trigger_offset, rank, url, cnt``.
+    """
+    slide_us = duration_micros(slide)
+    rows = page_rows(spark, data_dir, size, slide, lateness, delay)
+    # Windows ending at or before this index had fired when the row arrived.
+    fired = F.when(F.col("wm_us").isNull(), F.lit(None)).otherwise(F.floor((F.col("wm_us") + 1_000) / F.lit(slide_us)))
+    rows = rows.withColumn("_fired", fired)
+    on_lo = F.when(F.col("_fired").isNull(), F.col("_first")).otherwise(F.greatest(F.col("_first"), F.col("_fired") + 1))
+    on_time = rows.select("url", on_lo.alias("_lo"), F.col("_last").alias("_hi"))
+    base = window_end_range_counts(on_time, slide, ["url"], "_lo", "_hi", count_col="cnt")
+
+    late_hi = F.least(F.col("_last"), F.col("_fired"))
+    late = rows.where(F.col("_fired").isNotNull() & (F.col("_first") <= late_hi)).select(
+        "offset", "url", F.explode(F.sequence(F.col("_first"), late_hi)).alias("_e"))
+    late = late.withColumn("window_end", F.timestamp_micros(F.col("_e") * F.lit(slide_us))).drop("_e")
+    w = Window.partitionBy("window_end", "url").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    late = late.withColumn("_k", F.count(F.lit(1)).over(w))
+    late = late.join(base.withColumnRenamed("cnt", "_base"), ["window_end", "url"], "left")
+    late = late.withColumn("c", F.col("_k") + F.coalesce(F.col("_base"), F.lit(0)))
+
+    entry = "struct<k:bigint,url:string>"
+    first_issue = top_n(base, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+    initial = first_issue.groupBy("window_end").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("cnt")).alias("k"), F.col("url")))).alias("_top0"))
+    issues = late.groupBy("window_end").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "url", "c"))).alias("_late"))
+    both = initial.join(issues, "window_end", "full_outer")
+
+    def step(acc, x):
+        kept = F.filter(acc["top"], lambda t: t["url"] != x["url"])
+        new_top = F.slice(F.array_sort(F.concat(kept, F.array(F.struct((-x["c"]).alias("k"), x["url"].alias("url"))))), 1, n)
+        out = F.array_append(acc["out"], F.struct(x["offset"].alias("offset"), new_top.alias("top")))
+        return F.struct(new_top.alias("top"), out.alias("out"))
+
+    empty_top = F.array().cast(f"array<{entry}>")
+    init = F.struct(F.coalesce(F.col("_top0"), empty_top).alias("top"),
+                    F.array().cast(f"array<struct<offset:bigint,top:array<{entry}>>>").alias("out"))
+    late_list = F.coalesce(F.col("_late"), F.array().cast("array<struct<offset:bigint,url:string,c:bigint>>"))
+    folded = both.select("window_end", "_top0", F.aggregate(late_list, init, step)["out"].alias("_out"))
+
+    zero = folded.where(F.col("_top0").isNotNull()).select(
+        "window_end", F.lit(0).alias("revision"), F.lit(None).cast("bigint").alias("trigger_offset"),
+        F.posexplode("_top0").alias("_r", "_t"))
+    later = folded.select("window_end", F.posexplode("_out").alias("_i", "_o")).select(
+        "window_end", (F.col("_i") + 1).alias("revision"), F.col("_o.offset").alias("trigger_offset"),
+        F.posexplode("_o.top").alias("_r", "_t"))
+    out = zero.unionByName(later)
+    return out.select("window_end", F.col("revision").cast("int").alias("revision"), "trigger_offset",
+                      (F.col("_r") + 1).cast("int").alias("rank"), F.col("_t.url").alias("url"),
+                      (-F.col("_t.k")).alias("cnt"))
+
+HOT_PAGES_REPORT_SQL = """
+WITH x AS (""" + HOT_PAGES_SQL + """)
+SELECT window_end,
+  '窗口结束时间：' || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+  || string_agg('NO' || rank || ': ' || chr(9) || '页面URL = ' || url || chr(9) || '热门度 = ' || cnt || chr(10), '' ORDER BY rank)
+  || chr(10) || repeat('=', 34) || chr(10) || chr(10) AS report
+FROM x GROUP BY window_end
+"""

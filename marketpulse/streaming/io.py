@@ -34,6 +34,17 @@ def read_parquet_stream(spark: SparkSession, path: str, schema, max_files: int |
     return reader.parquet(path)
 
 
+def stream_files(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A Parquet folder, or a single Parquet file, as a stream of its files."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if "://" not in path and os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
 def start(df: DataFrame, checkpoint: str, name: str | None = None, mode: str = "append",
           sink: str | None = None, fmt: str = "parquet", batch: Callable | None = None,
           available_now: bool = False, partition_by: Sequence[str] = ()) -> StreamingQuery:

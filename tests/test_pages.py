@@ -61,3 +61,28 @@ def test_delta_method_equals_explode(spark):
     a = sliding_counts(df, "10 minutes", "5 seconds", ["key"], method="explode", with_start=True)
     b = sliding_counts(df, "10 minutes", "5 seconds", ["key"], method="delta", with_start=True)
     assert normalized_rows(a.collect()) == normalized_rows(b.collect())
+
+
+def test_last_revision_equals_hot_pages(spark, sf_mid):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rev = pages.hot_pages_revisions(spark, sf_mid)
+    last = rev.withColumn("_m", F.max("revision").over(Window.partitionBy("window_end"))).where("revision = _m")
+    got = last.select("window_end", "rank", "url", "cnt")
+    assert normalized_rows(got.collect()) == normalized_rows(pages.hot_pages(spark, sf_mid).collect())
+    assert rev.where("revision > 0").count() > 0
+
+
+def test_revision_on_late_row(spark, tmp_path):
+    # Made-up requests: /a at 0 and /b at 1 on time; the watermark then passes
+    # the first windows; a late /b at 2 re-issues every window it still counts in.
+    rows = [(0, 0, "/a"), (1, 1, "/b"), (2, 30, "/c"), (3, 2, "/b")]
+    _access(spark, rows).write.parquet(str(tmp_path / "access_log.parquet"))
+    rev = pages.hot_pages_revisions(spark, str(tmp_path)).collect()
+    first_window = dt.datetime(2024, 3, 4, 0, 0, 5)
+    issues = sorted((r.revision, r.rank, r.url, r.cnt) for r in rev if r.window_end == first_window)
+    assert issues == [(0, 1, "/a", 1), (0, 2, "/b", 1), (1, 1, "/b", 2), (1, 2, "/a", 1)]
+
+
+def test_report_matches_sql(spark, sf_small):
+    assert_same_as_sql(pages.hot_pages_report(spark, sf_small), sf_small, pages.HOT_PAGES_REPORT_SQL)
