@@ -135,3 +135,20 @@ def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     table.write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
     assert normalized_rows(table.read(spark).collect()) == before == [("a", 5), ("b", 2)]
     assert os.path.isdir(str(tmp_path / "t" / "batch=1"))
+
+
+def test_sql_ranking_change_stream(spark, sf_small, tmp_path):
+    from marketpulse.streaming.sql_ranking import hot_items_sql_changes, net_ranking
+    behavior, _ = _behavior_with_sentinel(spark, sf_small)
+    src = str(tmp_path / "in")
+    # Arrival order differs from event time: the second file holds earlier rows.
+    parts = _parts(behavior, "ts", 2)
+    parts[1].coalesce(1).write.mode("append").parquet(src)
+    parts[0].coalesce(1).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, behavior.schema, max_files=1)
+    hot_items_sql_changes(stream, str(tmp_path / "rank"), str(tmp_path / "c"), delay="30 days",
+                          available_now=True).awaitTermination()
+    got = net_ranking(spark, str(tmp_path / "rank"))
+    assert normalized_rows(got.collect()) == normalized_rows(trending.hot_items_sql(spark, sf_small).collect())
+    changes = spark.read.parquet(str(tmp_path / "rank" / "changes"))
+    assert changes.where(~F.col("is_add")).count() > 0
