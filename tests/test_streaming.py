@@ -152,3 +152,42 @@ def test_sql_ranking_change_stream(spark, sf_small, tmp_path):
     assert normalized_rows(got.collect()) == normalized_rows(trending.hot_items_sql(spark, sf_small).collect())
     changes = spark.read.parquet(str(tmp_path / "rank" / "changes"))
     assert changes.where(~F.col("is_add")).count() > 0
+
+
+def test_reconciliation_and_window_gmv_streams(spark, sf_small, tmp_path):
+    events = read_table(spark, sf_small, "order_events")
+    receipts = read_table(spark, sf_small, "receipts")
+    _stage(events, str(tmp_path / "ev"), "ts", 2)
+    _stage(receipts, str(tmp_path / "rc"), "ts", 2)
+    # Made-up payment and receipt far in the future let every wait expire.
+    spark.createDataFrame([(10**15, 0, "pay", "sentinel", FAR)], events.schema).write.mode("append").parquet(str(tmp_path / "ev"))
+    spark.createDataFrame([(10**15, "sentinel", "alipay", FAR)], receipts.schema).write.mode("append").parquet(str(tmp_path / "rc"))
+    pays = orders.payments(read_parquet_stream(spark, str(tmp_path / "ev"), events.schema, max_files=1))
+    recs = orders.receipt_rows(read_parquet_stream(spark, str(tmp_path / "rc"), receipts.schema, max_files=1))
+    jobs.reconciliation_query(pays, recs, str(tmp_path / "r"), str(tmp_path / "c1"), delay="30 days",
+                              available_now=True).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "r")).where(F.col("tx_id") != "sentinel")
+    expected = orders.payment_reconciliation(spark, sf_small)
+    cols = ["status", "tx_id", "order_id", "pay_seq", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts"]
+    matched = got.where("status = 'matched'").select(*cols)
+    assert normalized_rows(matched.collect()) == normalized_rows(expected.where("status = 'matched'").select(*cols).collect())
+
+    trades = changelog.ingest_trade_changes(_binlog_stream(spark, sf_small, "trade_binlog", tmp_path))[0]
+    jobs.gmv_ten_seconds_query(trades, str(tmp_path / "g"), str(tmp_path / "c2"), delay="30 days",
+                               available_now=True).awaitTermination()
+    windows = spark.read.parquet(str(tmp_path / "g"))
+    batch = metrics.gmv_ten_seconds(spark, sf_small)
+    # Without a sentinel the newest windows stay open; every emitted window is exact.
+    assert set(normalized_rows(windows.collect())) <= set(normalized_rows(batch.collect()))
+
+
+def test_metrics_feed_streams(spark, sf_small, tmp_path):
+    users = changelog.ingest_user_changes(_binlog_stream(spark, sf_small, "user_binlog", tmp_path))[0]
+    trades = changelog.ingest_trade_changes(_binlog_stream(spark, sf_small, "trade_binlog", tmp_path))[0]
+    for q in jobs.metrics_feed_queries(users, trades, str(tmp_path / "feed"), str(tmp_path / "c"), available_now=True):
+        q.awaitTermination()
+    lines = {r.value for r in spark.read.text(str(tmp_path / "feed")).collect()}
+    batch = {r.line for r in metrics.metrics_feed(spark, sf_small).collect()}
+    assert lines and lines <= batch
+    final_total = metrics.running_gmv(spark, sf_small).orderBy(F.col("offset").desc()).first().gmv
+    assert f"(MAccTradePrice,全站成交额,{final_total})" in lines
