@@ -40,3 +40,22 @@ def test_detector_streams_equal_batch(spark, sf_small, tmp_path):
     _run(fail_bursts_stream(stream(), delay="30 days"), str(tmp_path / "b"), str(tmp_path / "c3"))
     got = spark.read.parquet(str(tmp_path / "b"))
     assert normalized_rows(got.collect()) == normalized_rows(security.fail_bursts(logins).collect())
+
+
+def test_click_cap_stream_equals_batch(spark, odd_dir, tmp_path):
+    from marketpulse.plans import marketing
+    from marketpulse.streaming.click_cap import click_cap_query
+    use_rocksdb(spark)
+    clicks = read_table(spark, odd_dir, "ad_clicks", spread=False)
+    src = str(tmp_path / "in")
+    clicks.coalesce(1).write.parquet(src)
+    # A made-up click far in the future closes every day.
+    spark.createDataFrame([(10**15, 1, 1, "p", "c", FAR)], clicks.schema).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, clicks.schema, max_files=1)
+    click_cap_query(stream, str(tmp_path / "out"), str(tmp_path / "c"), available_now=True).awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "out")).where("seq != 1000000000000000")
+    passed = out.where("status = 'pass'").select("seq", "user_id", "ad_id", "province", "city", "ts", "day")
+    assert normalized_rows(passed.collect()) == normalized_rows(marketing.cap_clicks(clicks).select(
+        "seq", "user_id", "ad_id", "province", "city", "ts", "day").collect())
+    warned = out.where("status = 'blacklist'").select("user_id", "ad_id", "day", "ts", "seq", "msg")
+    assert normalized_rows(warned.collect()) == normalized_rows(marketing.blacklist_warnings(clicks).collect())
