@@ -59,3 +59,20 @@ def test_click_cap_stream_equals_batch(spark, odd_dir, tmp_path):
         "seq", "user_id", "ad_id", "province", "city", "ts", "day").collect())
     warned = out.where("status = 'blacklist'").select("user_id", "ad_id", "day", "ts", "seq", "msg")
     assert normalized_rows(warned.collect()) == normalized_rows(marketing.blacklist_warnings(clicks).collect())
+
+
+def test_province_windows_stream(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketpulse.plans import marketing
+    from marketpulse.streaming.jobs import province_clicks_query
+    passed = marketing.cap_clicks(read_table(spark, sf_small, "ad_clicks")).select("seq", "province", "ts")
+    src = str(tmp_path / "in")
+    passed.coalesce(1).write.parquet(src)
+    # A made-up click far in the future closes every window.
+    spark.createDataFrame([(10**15, "sentinel", FAR)], passed.schema).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, passed.schema, max_files=1)
+    province_clicks_query(stream, str(tmp_path / "out"), str(tmp_path / "c"), available_now=True).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("province").isNull() | (F.col("province") != "sentinel"))
+    expected = marketing.province_ad_clicks(spark, sf_small)
+    assert normalized_rows(got.select("window_end", "province", "cnt").collect()) == normalized_rows(expected.collect())
