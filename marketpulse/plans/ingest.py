@@ -89,7 +89,7 @@ def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the tables registered as views.
+# Expected results in DuckDB SQL over the tables registered as views.
 
 def _duck_typed(kind: str, text: str) -> str:
     if kind == "long":

@@ -72,9 +72,14 @@ class KeyedTable:
         target = os.path.join(self.path, f"batch={batch_id}")
         rows.write.mode("overwrite").parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: for each key, the row from its latest batch."""
+    def exists(self) -> bool:
+        return "://" in self.path or os.path.isdir(self.path)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current table: for each key, the row from its latest batch (optionally before a batch id)."""
         stored = spark.read.parquet(self.path)
+        if before is not None:
+            stored = stored.where(F.col("batch") < before)
         values = [c for c in stored.columns if c not in (*self.keys, "batch")]
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

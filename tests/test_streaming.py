@@ -191,3 +191,17 @@ def test_metrics_feed_streams(spark, sf_small, tmp_path):
     assert lines and lines <= batch
     final_total = metrics.running_gmv(spark, sf_small).orderBy(F.col("offset").desc()).first().gmv
     assert f"(MAccTradePrice,全站成交额,{final_total})" in lines
+
+
+def test_hot_pages_stream_equals_batch(spark, sf_small, tmp_path):
+    from marketpulse.plans import pages
+    from marketpulse.streaming.hot_pages import current_rankings, hot_pages_query
+    lines = read_table(spark, sf_small, "access_log")
+    src = str(tmp_path / "in")
+    _stage(lines, src, "offset", 3)
+    stream = read_parquet_stream(spark, src, lines.schema, max_files=1)
+    hot_pages_query(stream, str(tmp_path / "hp"), str(tmp_path / "c"), available_now=True).awaitTermination()
+    got = current_rankings(spark, str(tmp_path / "hp"))
+    assert normalized_rows(got.collect()) == normalized_rows(pages.hot_pages(spark, sf_small).collect())
+    late = spark.read.parquet(str(tmp_path / "hp" / "late")).drop("batch")
+    assert normalized_rows(late.collect()) == normalized_rows(pages.late_access_rows(spark, sf_small).collect())
