@@ -76,3 +76,40 @@ def test_province_windows_stream(spark, sf_small, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("province").isNull() | (F.col("province") != "sentinel"))
     expected = marketing.province_ad_clicks(spark, sf_small)
     assert normalized_rows(got.select("window_end", "province", "cnt").collect()) == normalized_rows(expected.collect())
+
+
+def test_order_timeouts_stream_equals_batch(spark, odd_dir, tmp_path):
+    from marketpulse.plans import orders
+    from marketpulse.streaming.order_timeouts import order_timeouts_stream
+    use_rocksdb(spark)
+    events = read_table(spark, odd_dir, "order_events", spread=False)
+    src = str(tmp_path / "in")
+    events.coalesce(1).write.parquet(src)
+    # A made-up event far in the future passes every deadline.
+    spark.createDataFrame([(10**15, -1, "create", "", FAR)], events.schema).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, events.schema, max_files=1)
+    _run(order_timeouts_stream(stream), str(tmp_path / "out"), str(tmp_path / "c"))
+    got = spark.read.parquet(str(tmp_path / "out")).where("order_id != -1")
+    assert normalized_rows(got.collect()) == normalized_rows(orders.creation_timeouts(events).collect())
+
+
+def test_channel_activity_stream(spark, tmp_path):
+    from marketpulse.plans import marketing
+    from marketpulse.streaming.jobs import channel_activity_query
+    t0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # Made-up marketing events, with a null behaviour and an uninstall.
+    rows = [("u1", "view", "weibo", t0), ("u2", None, "weibo", t0 + dt.timedelta(seconds=7)),
+            ("u3", "uninstall", "weibo", t0), ("u4", "install", "appstore", t0 + dt.timedelta(hours=3))]
+    df = spark.createDataFrame(rows, "user_id string, behavior string, channel string, ts timestamp")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    df.write.parquet(str(folder / "market_events.parquet"))
+    src = str(tmp_path / "in")
+    df.coalesce(1).write.parquet(src)
+    spark.createDataFrame([("s", "view", "sentinel", FAR)], df.schema).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, df.schema, max_files=1)
+    channel_activity_query(stream, str(tmp_path / "out"), str(tmp_path / "c"), size="1 hour",
+                           available_now=True).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).where("channel != 'sentinel'")
+    expected = marketing.channel_activity(spark, str(folder), size="1 hour")
+    assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
