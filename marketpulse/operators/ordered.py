@@ -4,7 +4,10 @@ A window function partitioned only by a key sends every row of that key to
 one task.  These helpers split each key into order-consistent buckets (time
 or offset ranges), compute within each (key, bucket), and carry values
 across bucket borders through a small per-bucket table whose size is bounded
-by the number of buckets, not by the number of rows.
+by the number of buckets, not by the number of rows.  The join back is
+keyed by (key, bucket), the partitioning the windowed rows already have, so
+the large side is not shuffled again; the per-bucket table is a second,
+partially aggregated read of the input.
 """
 
 from __future__ import annotations
@@ -34,11 +37,11 @@ def running_sum(df: DataFrame, value: str, order: Sequence[str], bucket: Column,
     are prefix-summed in a small table and added to the in-bucket running sum.
     """
     d = df.withColumn(BUCKET, bucket)
-    totals = d.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_t"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, BUCKET, F.sum("_t").over(wb).alias("_off"))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.withColumn("_in", F.sum(value).over(w))
+    totals = inner.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_t"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, BUCKET, F.sum("_t").over(wb).alias("_off"))
     joined = _attach(inner, offsets, keys, null_safe)
     zero = F.lit(0).cast(inner.schema["_in"].dataType)
     return joined.withColumn(out, F.col("_in") + F.coalesce(F.col("_off"), zero)).drop("_in", "_off", BUCKET)
@@ -48,11 +51,11 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], bucket:
                        keys: Sequence[str] = (), out: str = "prior_max") -> DataFrame:
     """Largest ``value`` among rows strictly earlier in ``order``; null for the first row."""
     d = df.withColumn(BUCKET, bucket)
-    maxima = d.groupBy(*keys, BUCKET).agg(F.max(value).alias("_m"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = maxima.select(*keys, BUCKET, F.max("_m").over(wb).alias("_off"))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = d.withColumn("_in", F.max(value).over(w))
+    maxima = inner.groupBy(*keys, BUCKET).agg(F.max(value).alias("_m"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select(*keys, BUCKET, F.max("_m").over(wb).alias("_off"))
     joined = _attach(inner, offsets, keys, False)
     return joined.withColumn(out, F.greatest(F.col("_in"), F.col("_off"))).drop("_in", "_off", BUCKET)
 
@@ -74,7 +77,7 @@ def following_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     start = 0 if inclusive else 1
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(start, Window.unboundedFollowing)
     inner = d.withColumn("_in", F.first("_v", ignorenulls=True).over(w))
-    firsts = d.groupBy(*keys, BUCKET).agg(F.min("_v").alias("_f"))
+    firsts = inner.groupBy(*keys, BUCKET).agg(F.min("_v").alias("_f"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
     later = firsts.select(*keys, BUCKET, F.first("_f", ignorenulls=True).over(wb).alias("_later"))
     joined = _attach(inner, later, keys, False)
@@ -89,7 +92,7 @@ def preceding_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     end = 0 if inclusive else -1
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     inner = d.withColumn("_in", F.last("_v", ignorenulls=True).over(w))
-    lasts = d.groupBy(*keys, BUCKET).agg(F.max("_v").alias("_l"))
+    lasts = inner.groupBy(*keys, BUCKET).agg(F.max("_v").alias("_l"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     earlier = lasts.select(*keys, BUCKET, F.last("_l", ignorenulls=True).over(wb).alias("_earlier"))
     joined = _attach(inner, earlier, keys, False)
