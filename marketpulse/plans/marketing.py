@@ -52,11 +52,17 @@ def ad_click_blacklist(spark: SparkSession, data_dir: str, max_count: int = CAP,
     return blacklist_warnings(read_table(spark, data_dir, "ad_clicks"), max_count, tz)
 
 
+def clicks_by_province(clicks: DataFrame, size: str = "1 hour", slide: str = "5 seconds",
+                       max_count: int = CAP, tz: str = CAP_TZ) -> DataFrame:
+    """Clicks passing the daily cap per province and sliding window: ``window_end, province, cnt``."""
+    passed = cap_clicks(clicks, max_count, tz)
+    return sliding_counts(passed.select("province", "ts"), size, slide, ["province"])
+
+
 def province_ad_clicks(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "5 seconds",
                        max_count: int = CAP, tz: str = CAP_TZ) -> DataFrame:
     """Capped clicks per province in every sliding window: ``window_end, province, cnt``."""
-    passed = cap_clicks(read_table(spark, data_dir, "ad_clicks"), max_count, tz)
-    return sliding_counts(passed.select("province", "ts"), size, slide, ["province"])
+    return clicks_by_province(read_table(spark, data_dir, "ad_clicks"), size, slide, max_count, tz)
 
 
 def province_click_fraud_daily(spark: SparkSession, data_dir: str, max_count: int = CAP,
@@ -68,15 +74,23 @@ def province_click_fraud_daily(spark: SparkSession, data_dir: str, max_count: in
     return out.withColumn("dropped", F.col("clicks") - F.col("passed"))
 
 
+def drop_uninstalls(events: DataFrame) -> DataFrame:
+    """Rows whose behaviour is not exactly ``uninstall``; null behaviour is kept."""
+    return events.where(~F.col("behavior").eqNullSafe(F.lit("uninstall")))
+
+
+def channel_counts(events: DataFrame, size: str = "1 day", slide: str = "5 seconds") -> DataFrame:
+    """``window_start, window_end, channel, behavior, cnt`` over marketing events, uninstalls excluded."""
+    kept = drop_uninstalls(events).select("channel", "behavior", "ts")
+    return sliding_counts(kept, size, slide, ["channel", "behavior"], with_start=True)
+
+
 def channel_activity(spark: SparkSession, data_dir: str, size: str = "1 day", slide: str = "5 seconds") -> DataFrame:
     """Actions per channel and behaviour in every sliding window, uninstalls excluded.
 
     ``window_start, window_end, channel, behavior, cnt``.  Null behaviour is kept.
     """
-    events = read_table(spark, data_dir, "market_events")
-    kept = events.where(~F.col("behavior").eqNullSafe(F.lit("uninstall")))
-    return sliding_counts(kept.select("channel", "behavior", "ts"), size, slide, ["channel", "behavior"],
-                          with_start=True)
+    return channel_counts(read_table(spark, data_dir, "market_events"), size, slide)
 
 
 def channel_daily_users_approx(spark: SparkSession, data_dir: str, rsd: float = HLL_RSD) -> DataFrame:

@@ -37,29 +37,48 @@ def inserted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.where(F.col("dml_type") == INSERT)
 
 
-def running_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per inserted user message, in offset order: ``offset, city, cnt`` so far in that city."""
-    users = inserted_users(spark, data_dir).select("offset", "city", F.lit(1).cast("bigint").alias("_one"))
-    out = running_sum(users, "_one", ["offset"], number_bucket("offset", OFFSET_BUCKET), keys=["city"],
+def only_inserts(changes: DataFrame) -> DataFrame:
+    """Changes of type exactly ``INSERT``: updates and deletes never adjust a total."""
+    return changes.where(F.col("dml_type") == INSERT)
+
+
+def registrations_running(users: DataFrame) -> DataFrame:
+    """Per user change in offset order: ``offset, city, cnt`` of inserts so far in that city."""
+    inserted = only_inserts(users).select("offset", "city", F.lit(1).cast("bigint").alias("_one"))
+    out = running_sum(inserted, "_one", ["offset"], number_bucket("offset", OFFSET_BUCKET), keys=["city"],
                       out="cnt", null_safe=True)
     return out.select("offset", "city", F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def running_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per inserted trade message, in offset order: ``offset, total_price, gmv`` so far."""
-    trades = inserted_trades(spark, data_dir).select("offset", "total_price")
-    out = running_sum(trades, "total_price", ["offset"], number_bucket("offset", OFFSET_BUCKET), out="gmv")
+def gmv_running(trades: DataFrame) -> DataFrame:
+    """Per trade change in offset order: ``offset, total_price, gmv`` of inserts so far."""
+    inserted = only_inserts(trades).select("offset", "total_price")
+    out = running_sum(inserted, "total_price", ["offset"], number_bucket("offset", OFFSET_BUCKET), out="gmv")
     return out.select("offset", "total_price", F.col("gmv").cast(GMV_TYPE).alias("gmv"))
 
 
-def gmv_ten_seconds(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+def windowed_gmv(trades: DataFrame, size: str = "10 seconds") -> DataFrame:
     """GMV of inserted trades per tumbling window of creation time: ``window_start, window_end, gmv``."""
     s = duration_micros(size)
-    trades = inserted_trades(spark, data_dir)
     idx = F.floor(micros(F.col("ts")) / F.lit(s))
-    out = trades.groupBy(idx.alias("_w")).agg(F.sum("total_price").alias("gmv"))
-    return out.select(from_micros(F.col("_w") * s).alias("window_start"), from_micros((F.col("_w") + 1) * s).alias("window_end"),
-                      F.col("gmv").cast(GMV_TYPE).alias("gmv"))
+    out = only_inserts(trades).groupBy(idx.alias("_w")).agg(F.sum("total_price").alias("gmv"))
+    return out.select(from_micros(F.col("_w") * s).alias("window_start"),
+                      from_micros((F.col("_w") + 1) * s).alias("window_end"), F.col("gmv").cast(GMV_TYPE).alias("gmv"))
+
+
+def running_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inserted user message, in offset order: ``offset, city, cnt`` so far in that city."""
+    return registrations_running(changelog.ingest_user_changes(read_table(spark, data_dir, "user_binlog"))[0])
+
+
+def running_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inserted trade message, in offset order: ``offset, total_price, gmv`` so far."""
+    return gmv_running(changelog.ingest_trade_changes(read_table(spark, data_dir, "trade_binlog"))[0])
+
+
+def gmv_ten_seconds(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+    """GMV of inserted trades per tumbling window of creation time: ``window_start, window_end, gmv``."""
+    return windowed_gmv(changelog.ingest_trade_changes(read_table(spark, data_dir, "trade_binlog"))[0], size)
 
 
 def registrations_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

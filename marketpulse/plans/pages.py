@@ -52,39 +52,61 @@ def counted_window_range(size: str, slide: str, lateness: str) -> tuple[Column,
     return first, pane + k
 
 
-def page_rows(spark: SparkSession, data_dir: str, size: str = "5 minutes", slide: str = "5 seconds",
-              lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
-    """Kept page requests with the range of window ends they count in (``_first``, ``_last``)."""
-    parsed = requests(read_table(spark, data_dir, "access_log"))
-    marked = only_pages(with_watermark(parsed, delay))
+def counted_requests(requests_df: DataFrame, size: str = "5 minutes", slide: str = "5 seconds",
+                     lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
+    """Kept page requests with the range of window ends they count in (``_first``, ``_last``).
+
+    ``requests_df`` holds every parsed request (``offset, client, user_id,
+    ts, method, url``); the watermark is taken over all of them before the
+    GET and static-file filters.
+    """
+    marked = only_pages(with_watermark(requests_df, delay))
     first, last = counted_window_range(size, slide, lateness)
     return marked.withColumn("_first", first).withColumn("_last", last)
 
 
-def page_request_counts(spark: SparkSession, data_dir: str, size: str = "5 minutes",
-                        slide: str = "5 seconds") -> DataFrame:
-    """Requests of every non-static GET URL in every sliding window: ``window_end, url, cnt``."""
-    pages = only_pages(requests(read_table(spark, data_dir, "access_log")))
+def page_rows(spark: SparkSession, data_dir: str, size: str = "5 minutes", slide: str = "5 seconds",
+              lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
+    """Kept page requests of the access log with the window-end range each counts in."""
+    return counted_requests(requests(read_table(spark, data_dir, "access_log")), size, slide, lateness, delay)
+
+
+def page_counts(requests_df: DataFrame, size: str = "5 minutes", slide: str = "5 seconds") -> DataFrame:
+    """Non-static GET requests per sliding window and URL, all rows counted: ``window_end, url, cnt``."""
     k = window_ratio(size, slide)
     pane = F.floor(micros(F.col("ts")) / F.lit(duration_micros(slide)))
-    ranged = pages.select("url", (pane + 1).alias("_first"), (pane + k).alias("_last"))
+    ranged = only_pages(requests_df).select("url", (pane + 1).alias("_first"), (pane + k).alias("_last"))
     return window_end_range_counts(ranged, slide, ["url"], "_first", "_last")
 
 
+def rank_pages(counted: DataFrame, n: int = 3, slide: str = "5 seconds") -> DataFrame:
+    """Top ``n`` URLs per window from rows carrying ``_first``/``_last``: ``window_end, rank, url, cnt``."""
+    counts = window_end_range_counts(counted.select("url", "_first", "_last"), slide, ["url"], "_first", "_last")
+    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt")
+
+
+def late_requests(counted: DataFrame) -> DataFrame:
+    """Requests that count in none of their windows: ``offset, client, user_id, ts, method, url``."""
+    return counted.where(F.col("_first") > F.col("_last")).select("offset", "client", "user_id", "ts", "method", "url")
+
+
+def page_request_counts(spark: SparkSession, data_dir: str, size: str = "5 minutes",
+                        slide: str = "5 seconds") -> DataFrame:
+    """Requests of every non-static GET URL in every sliding window: ``window_end, url, cnt``."""
+    return page_counts(requests(read_table(spark, data_dir, "access_log")), size, slide)
+
+
 def hot_pages(spark: SparkSession, data_dir: str, n: int = 3, size: str = "5 minutes", slide: str = "5 seconds",
               lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
     """Top ``n`` URLs per window after the lateness rule: ``window_end, rank, url, cnt``."""
-    rows = page_rows(spark, data_dir, size, slide, lateness, delay)
-    counts = window_end_range_counts(rows.select("url", "_first", "_last"), slide, ["url"], "_first", "_last")
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt")
+    return rank_pages(page_rows(spark, data_dir, size, slide, lateness, delay), n, slide)
 
 
 def late_access_rows(spark: SparkSession, data_dir: str, size: str = "5 minutes", slide: str = "5 seconds",
                      lateness: str = "1 minute", delay: str = "1 second") -> DataFrame:
     """Page requests too late for every window holding them (the hot-pages side output)."""
-    rows = page_rows(spark, data_dir, size, slide, lateness, delay)
-    return rows.where(F.col("_first") > F.col("_last")).select("offset", "client", "user_id", "ts", "method", "url")
+    return late_requests(page_rows(spark, data_dir, size, slide, lateness, delay))
 
 
 def hot_pages_report(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -41,3 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(table_path(data_dir, name))
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table or stream to SQL under ``name``; returns ``df`` for chaining."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -58,7 +58,8 @@ def start(df: DataFrame, checkpoint: str, name: str | None = None, mode: str = "
         return writer.foreachBatch(batch).start()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.format(fmt).option("path", sink).start()
+    writer = writer.format(fmt)
+    return writer.option("path", sink).start() if sink else writer.start()
 
 
 class KeyedTable:
@@ -83,3 +84,9 @@ class KeyedTable:
         values = [c for c in stored.columns if c not in (*self.keys, "batch")]
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_console(df: DataFrame, label: str, checkpoint: str, mode: str = "append",
+                  available_now: bool = False) -> StreamingQuery:
+    """Print a stream's rows to the console, labelled with the query name."""
+    return start(df, checkpoint, name=label, mode=mode, fmt="console", available_now=available_now)
