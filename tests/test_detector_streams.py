@@ -68,7 +68,11 @@ def test_province_windows_stream(spark, sf_small, tmp_path):
     from marketpulse.streaming.jobs import province_clicks_query
     passed = marketing.cap_clicks(read_table(spark, sf_small, "ad_clicks")).select("seq", "province", "ts")
     src = str(tmp_path / "in")
-    passed.coalesce(1).write.parquet(src)
+    # Two files in event-time order, so windows are emitted over two batches.
+    with_s = passed.withColumn("_s", F.unix_seconds("ts"))
+    half = with_s.approxQuantile("_s", [0.5], 0.0)[0]
+    with_s.where(f"_s < {half}").drop("_s").coalesce(1).write.parquet(src)
+    with_s.where(f"_s >= {half}").drop("_s").coalesce(1).write.mode("append").parquet(src)
     # A made-up click far in the future closes every window.
     spark.createDataFrame([(10**15, "sentinel", FAR)], passed.schema).write.mode("append").parquet(src)
     stream = read_parquet_stream(spark, src, passed.schema, max_files=1)
@@ -110,6 +114,6 @@ def test_channel_activity_stream(spark, tmp_path):
     stream = read_parquet_stream(spark, src, df.schema, max_files=1)
     channel_activity_query(stream, str(tmp_path / "out"), str(tmp_path / "c"), size="1 hour",
                            available_now=True).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).where("channel != 'sentinel'")
+    got = spark.read.parquet(str(tmp_path / "out")).where("channel != 'sentinel'").drop("batch")
     expected = marketing.channel_activity(spark, str(folder), size="1 hour")
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
