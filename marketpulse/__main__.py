@@ -4,6 +4,8 @@
     python -m marketpulse run hot_items --input /data/shop --output /out/hot_items --param n=10
     python -m marketpulse stream hot_items --input /data/shop/user_behavior --output /out/hot_items \\
         --checkpoint /shared/ckpt/hot_items [--available-now]
+    python -m marketpulse stream payment_reconciliation --input /data/shop/order_events \\
+        --input2 /data/shop/receipts --output /out/reconciliation --checkpoint /shared/ckpt/reconciliation
 
 Thresholds are passed as ``--param name=value`` and converted to the type
 of the job's default.  Batch output is written as Parquet.
@@ -29,28 +31,100 @@ def _params(func, pairs):
     return out
 
 
+# Feed of each streaming input when it is read as CSV lines from a topic.
+LINE_FEEDS = {"behavior": "behavior", "market": "marketing", "clicks": "ad_click", "logins": "login",
+              "orders": "order", "receipts": "receipt"}
+
+
+def _source(spark, path, servers, topic, kind):
+    """A streaming input of one kind, from a Parquet folder or file, or from a topic of lines."""
+    from .sources import changelog
+    from .sources.lines import ingest_feed
+    from .streaming.io import read_topic, stream_files
+
+    if servers:
+        raw = read_topic(spark, servers, topic)
+        if kind in LINE_FEEDS:
+            typed = ingest_feed(raw, LINE_FEEDS[kind], source_col=None, line_col="value")[0]
+            return typed.withColumnRenamed("offset", "seq") if kind != "behavior" else typed
+        if kind == "access":
+            return raw.withColumnRenamed("value", "line")
+        return raw
+    schema = spark.read.parquet(path).schema
+    df = stream_files(spark, path, schema)
+    if kind == "users":
+        return changelog.ingest_user_changes(df)[0]
+    if kind == "trades":
+        return changelog.ingest_trade_changes(df)[0]
+    return df
+
+
 def _stream(args, spark):
+    from .plans import orders
+    from .sources import changelog
     from .streaming import jobs as sjobs
-    from .streaming.io import read_topic, stream_files
+    from .streaming.click_cap import click_cap_query
+    from .streaming.detectors import consecutive_fails_stream, fail_bursts_stream, repeated_fails_stream
+    from .streaming.hot_pages import hot_pages_query
+    from .streaming.io import start, stream_files
+    from .streaming.loader import publish_lines
+    from .streaming.order_status import order_status_stream_frame, use_rocksdb
+    from .streaming.order_timeouts import order_timeouts_stream
+    from .streaming.sql_ranking import hot_items_sql_changes
 
-    if args.servers:
-        behavior = sjobs.behavior_from_lines(read_topic(spark, args.servers, args.topic))
-    else:
+    out, ckpt, now = args.output, args.checkpoint, args.available_now
+
+    def src(kind, which=1):
+        path = args.input if which == 1 else args.input2
+        topic = args.topic if which == 1 else args.topic2
+        return _source(spark, path, args.servers, topic, kind)
+
+    def to_files(frame):
+        return start(frame, ckpt, sink=out, available_now=now)
+
+    def raw_changes(fields):
         schema = spark.read.parquet(args.input).schema
-        behavior = stream_files(spark, args.input, schema)
+        return changelog.change_elements(stream_files(spark, args.input, schema), fields)
+
     starters = {
-        "hot_items": lambda: sjobs.hot_items_query(behavior, args.output, args.checkpoint,
-                                                   available_now=args.available_now),
-        "hourly_page_views": lambda: sjobs.hourly_page_views_query(behavior, args.output, args.checkpoint,
-                                                                   available_now=args.available_now),
-        "hourly_unique_visitors": lambda: sjobs.hourly_unique_visitors_query(behavior, args.output, args.checkpoint,
-                                                                             available_now=args.available_now),
-        "live_unique_visitors_hashed": lambda: sjobs.live_unique_visitors_query(
-            behavior, args.output, args.checkpoint, available_now=args.available_now),
+        "hot_items": lambda: sjobs.hot_items_query(src("behavior"), out, ckpt, available_now=now),
+        "hot_items_sql": lambda: hot_items_sql_changes(src("behavior"), out, ckpt, available_now=now),
+        "hourly_page_views": lambda: sjobs.hourly_page_views_query(src("behavior"), out, ckpt, available_now=now),
+        "hourly_unique_visitors": lambda: sjobs.hourly_unique_visitors_query(src("behavior"), out, ckpt,
+                                                                             available_now=now),
+        "live_unique_visitors_hashed": lambda: sjobs.live_unique_visitors_query(src("behavior"), out, ckpt,
+                                                                                available_now=now),
+        "hot_pages": lambda: hot_pages_query(src("access"), out, ckpt, available_now=now),
+        "channel_activity": lambda: sjobs.channel_activity_query(src("market"), out, ckpt, available_now=now),
+        "click_cap": lambda: click_cap_query(src("clicks"), out, ckpt, available_now=now),
+        "repeated_login_fails": lambda: to_files(repeated_fails_stream(src("logins"))),
+        "consecutive_login_fails": lambda: to_files(consecutive_fails_stream(src("logins"))),
+        "login_fail_bursts": lambda: to_files(fail_bursts_stream(src("logins"))),
+        "order_status": lambda: to_files(order_status_stream_frame(src("orders"))),
+        "order_timeouts": lambda: to_files(order_timeouts_stream(src("orders"))),
+        "payment_receipt_join": lambda: sjobs.payment_join_query(
+            orders.payments(src("orders")), orders.receipt_rows(src("receipts", 2)), out, ckpt, available_now=now),
+        "payment_reconciliation": lambda: sjobs.reconciliation_query(
+            orders.payments(src("orders")), orders.receipt_rows(src("receipts", 2)), out, ckpt, available_now=now),
+        "registrations_by_city": lambda: sjobs.registrations_query(src("users"), out, ckpt, available_now=now),
+        "running_gmv": lambda: sjobs.running_gmv_query(src("trades"), out, ckpt, available_now=now),
+        "gmv_ten_seconds": lambda: sjobs.gmv_ten_seconds_query(src("trades"), out, ckpt, available_now=now),
+        "user_table_merge": lambda: sjobs.table_merge_query(raw_changes(changelog.USER_FIELDS), changelog.USER_FIELDS,
+                                                            out, ckpt, available_now=now),
+        "trade_table_merge": lambda: sjobs.table_merge_query(raw_changes(changelog.TRADE_FIELDS),
+                                                             changelog.TRADE_FIELDS, out, ckpt, available_now=now),
+        "load_log_topic": lambda: publish_lines(spark, args.input, ckpt, sink=out, servers=args.servers,
+                                                available_now=now),
     }
-    if args.job not in starters:
-        sys.exit(f"no streaming form on the command line for {args.job}; available: {sorted(starters)}")
-    starters[args.job]().awaitTermination()
+    if args.job not in starters and args.job != "metrics_feed":
+        sys.exit(f"no streaming form for {args.job}; available: {sorted([*starters, 'metrics_feed'])}")
+    use_rocksdb(spark)
+    if args.job == "metrics_feed":
+        queries = sjobs.metrics_feed_queries(src("users"), src("trades", 2), out, ckpt, available_now=now)
+    else:
+        queries = [starters[args.job]()]
+    for q in queries:
+        q.awaitTermination()
 
 
 def main(argv=None) -> None:
@@ -64,9 +138,11 @@ def main(argv=None) -> None:
     run.add_argument("--param", action="append")
     stream = sub.add_parser("stream")
     stream.add_argument("job")
-    stream.add_argument("--input", help="Parquet folder of typed events")
-    stream.add_argument("--servers", help="Kafka servers; reads CSV lines from --topic instead of --input")
+    stream.add_argument("--input", help="Parquet folder or file of the job's input table")
+    stream.add_argument("--input2", help="second input (receipts, or trades for metrics_feed)")
+    stream.add_argument("--servers", help="Kafka servers; read the inputs from --topic/--topic2 instead")
     stream.add_argument("--topic", default="behavior")
+    stream.add_argument("--topic2", default="receipt")
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--available-now", action="store_true")
