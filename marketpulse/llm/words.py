@@ -23,7 +23,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string's bytes, the same on every machine."""
-    strings = strings.cast(pa.large_string())
+    strings = strings.cast(pa.large_binary())
     if len(strings) == 0:
         return np.zeros(0, np.uint64)
     buffers = strings.buffers()
