@@ -40,3 +40,14 @@ def block_count(docs: DataFrame, text: str, block_bytes: int) -> int:
 def block_of(doc_id: str, blocks: int) -> Column:
     """The block of a document: spread evenly, and the same whenever the row is read again."""
     return F.pmod(F.xxhash64(F.col(doc_id)), F.lit(blocks)).cast("int")
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A string that names a row by its id and text, also where the id is null or repeated."""
+    return F.concat_ws(":", F.col(id_col), F.xxhash64(F.col(id_col), F.col(text_col)))
+
+
+def without(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in the one column of ``keys``."""
+    gone = keys.toDF("gone_key").distinct()
+    return docs.join(gone, row_key(id_col, text_col) == F.col("gone_key"), "left_anti")

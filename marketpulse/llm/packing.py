@@ -28,12 +28,17 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dict[str, float],
-                 size: int) -> Iterator[tuple[int, int, int, int, int]]:
+                 size: int, quantum: int | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, window, offset) of every piece.
 
+    The source with the most credit is served at least ``quantum`` tokens (a fourth of
+    a window), so that many small sources do not cut documents into crumbs; what it
+    takes too much is owed in the next windows.
+
     ``queues`` hold [document, length] in order.  A source whose queue is empty
     leaves its part of the window to the source with the largest open credit.
     """
+    quantum = quantum or max(size // 4, 1)
     credit = {s: credit.get(s, 0.0) for s in queues}
     taken = {s: 0 for s in queues}  # tokens already used of the first document in the queue
     window, offset = 0, 0
@@ -44,7 +49,7 @@ def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dic
             credit[s] += size * shares[s] / total
         while live and offset < size:
             source = max(live, key=lambda s: (credit[s], s))
-            allowed = min(size - offset, max(int(credit[source]), 1))
+            allowed = min(size - offset, max(int(credit[source]), quantum))
             while allowed and queues[source]:
                 doc, length = queues[source][0]
                 n = min(allowed, length - taken[source])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.blocks import WHITESPACE, read_table, saved
+from marketpulse.llm.blocks import WHITESPACE, read_table, row_key, saved, without
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -127,3 +127,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document of ``documents``."""
     return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def drop_poor_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that the limits or the distances reject."""
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), "lang", "source")
+    return without(docs, judge_quality(keyed, "key").where(~F.col("kept")).select("key"), id_col, text_col)

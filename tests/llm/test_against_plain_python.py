@@ -8,7 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-from marketpulse.llm import line_dedup, packing, personal_data, quality_rules
+from marketpulse.llm import line_dedup, near_duplicates, packing, personal_data, quality_rules
 
 SPACE = "[\\x20\\x09-\\x0D]"
 
@@ -111,3 +111,20 @@ def test_windows_follow_the_wanted_mixture():
     assert all(used[w] == {"a": 750, "b": 250} for w in range(30))
     assert sum(sum(c.values()) for c in used.values()) == 2 * 40 * 700
     assert all(sum(used[w].values()) == 1000 for w in range(56))
+
+
+def test_near_duplicate_groups(spark, folder, texts):
+    sets = {}
+    for i, text in texts.items():
+        words = re.findall("[^\\x20\\x09-\\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[i] = {tuple(words[k:k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
+    group = {i: i for i in sets}
+    ids = sorted(sets)
+    for a in ids:
+        for b in ids:
+            both = len(sets[a] & sets[b])
+            if a < b and both and 100 * both >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    rows = near_duplicates.document_groups(spark, folder).collect()
+    assert {r["doc_id"]: tuple(r[1:4]) for r in rows} == {i: (len(sets[i]), group[i], group[i] == i) for i in ids}
