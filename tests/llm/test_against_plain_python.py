@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
 
-from marketpulse.llm import line_dedup, near_duplicates, packing, personal_data, quality_rules
+import numpy as np
+
+from marketpulse.llm import language_model, line_dedup, near_duplicates, packing, personal_data, quality_rules
 
 SPACE = "[\\x20\\x09-\\x0D]"
 
@@ -128,3 +130,27 @@ def test_near_duplicate_groups(spark, folder, texts):
                 group = {i: low if g == high else g for i, g in group.items()}
     rows = near_duplicates.document_groups(spark, folder).collect()
     assert {r["doc_id"]: tuple(r[1:4]) for r in rows} == {i: (len(sets[i]), group[i], group[i] == i) for i in ids}
+
+
+def test_text_likelihoods(spark, folder, texts):
+    def tokens(text):
+        return re.findall("[^\\x20\\x09-\\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
+
+    times = Counter(t for i, text in texts.items() if zlib.crc32(str(i).encode()) % 10 for t in tokens(text))
+    total = sum(times.values())
+    rows = language_model.text_likelihoods(spark, folder).collect()
+    assert {r["doc_id"] for r in rows} == set(texts)
+    for r in rows:
+        own = tokens(texts[r["doc_id"]])
+        base = sum(math.log10((times[t] + 0.1) / (total + 0.1 * (len(times) + 1))) for t in own)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(t in times for t in own), total)
+        assert abs(r["base_score"] - base) < 1e-6 * max(1, -base)
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 10 == 0) and r["score"] < 0
+
+
+def test_class_probabilities_sum_to_one():
+    rng = np.random.default_rng(1)
+    c = language_model.CLASSES
+    model = language_model.ClassModel(np.array([], np.int64), rng.normal(size=(c, c)), rng.normal(size=(c, c)),
+                                      rng.normal(size=(language_model.PAIR_FEATURES, c)), np.zeros(c), np.zeros(c))
+    assert np.allclose(np.exp(model.log_classes(np.arange(c * c))).sum(1), 1)
