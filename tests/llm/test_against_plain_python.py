@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from marketpulse.llm import language_model, line_dedup, near_duplicates, packing, personal_data, quality_rules
+from marketpulse.llm import language_model, line_dedup, near_duplicates, packing, personal_data, quality_rules, repeated_passages
 
 SPACE = "[\\x20\\x09-\\x0D]"
 
@@ -154,3 +154,22 @@ def test_class_probabilities_sum_to_one():
     model = language_model.ClassModel(np.array([], np.int64), rng.normal(size=(c, c)), rng.normal(size=(c, c)),
                                       rng.normal(size=(language_model.PAIR_FEATURES, c)), np.zeros(c), np.zeros(c))
     assert np.allclose(np.exp(model.log_classes(np.arange(c * c))).sum(1), 1)
+
+
+def test_repeated_passages(spark, folder, texts):
+    holders: dict[bytes, int] = {}
+    for i in sorted(texts):
+        data = (texts[i] or "").encode()
+        for k in range(len(data) - 49):
+            holders.setdefault(data[k:k + 50], i)
+    expected = {}
+    for i, text in texts.items():
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for k in range(len(data) - 49):
+            if holders[data[k:k + 50]] < i:
+                gone[k:k + 50] = b"\1" * 50
+        kept = bytes(b for b, out in zip(data, gone) if not out)
+        expected[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    got = {r[0]: tuple(r[1:]) for r in repeated_passages.repeated_passages_removed(spark, folder).collect()}
+    assert got == expected and sum(v[1] for v in got.values()) > 1000
