@@ -119,11 +119,17 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
             owner, _, _, anchor, _ = segments(*flat_bytes(batch.column(1)), length)
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[owner]), pa.array(batch.column(2).to_numpy()[owner]),
-                                              pa.array(anchor)], ["d", "block", "a"])
+            ids, block = (batch.column(k).to_numpy()[owner] for k in (0, 2))
+            order = np.lexsort((ids, block, anchor))
+            ids, block, anchor = ids[order], block[order], anchor[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])
+            last = np.append(new[1:], True) if len(new) else new
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[new], block[new], ids[new], ids[last])],
+                                             ["a", "block", "low", "high"])
 
-    held = rows.select("d", "text", "block").mapInArrow(anchors, "d long, block int, a long").groupBy("a", "block").agg(
-        F.min("d").alias("low"), F.max("d").alias("high"))
+    # One exchange by anchor serves both the search for shared anchors and their blocks.
+    held = rows.select("d", "text", "block").mapInArrow(anchors, "a long, block int, low long, high long").repartition("a")
     shared = held.groupBy("a").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("block").alias("blocks"))
     wanted = saved(shared.where("low < high").select("a", F.explode("blocks").alias("block")))
 
