@@ -19,7 +19,6 @@ from ..sources.tables import read_table
 CAP = 100
 CAP_TZ = "+08:00"
 BLACKLIST_MSG = "Click ad over 100 times today."
-HLL_RSD = 0.01
 
 
 def rank_clicks(clicks: DataFrame, tz: str = CAP_TZ, bucket_seconds: int = 3600) -> DataFrame:
@@ -93,12 +92,12 @@ def channel_activity(spark: SparkSession, data_dir: str, size: str = "1 day", sl
     return channel_counts(read_table(spark, data_dir, "market_events"), size, slide)
 
 
-def channel_daily_users_approx(spark: SparkSession, data_dir: str, rsd: float = HLL_RSD) -> DataFrame:
-    """Approximate distinct users per UTC day, channel and behaviour."""
+def channel_daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per UTC day, channel and behaviour, counted exactly: small groups allow no error."""
     events = read_table(spark, data_dir, "market_events").where(
         F.col("channel").isNotNull() & F.col("behavior").isNotNull())
     return events.groupBy(day_at(F.col("ts")).alias("day"), "channel", "behavior").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+        F.count_distinct("user_id").alias("users"))
 
 
 _RANKED = """

@@ -26,7 +26,6 @@ from ..sources.access_log import only_pages, requests
 from ..sources.tables import read_table
 
 OFFSET_BUCKET = 1 << 22
-HLL_RSD = 0.01
 
 
 def with_watermark(parsed: DataFrame, delay: str = "1 second", order: str = "offset",
@@ -114,11 +113,11 @@ def hot_pages_report(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
     return ranking_report(hot_pages(spark, data_dir, n), "url", "pages")
 
 
-def daily_url_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = HLL_RSD) -> DataFrame:
-    """Approximate distinct clients per UTC day and non-static GET URL."""
+def daily_url_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clients per UTC day and non-static GET URL, counted exactly: most pages have few."""
     pages = only_pages(requests(read_table(spark, data_dir, "access_log")))
     return pages.groupBy(day_at(F.col("ts")).alias("day"), "url").agg(
-        F.approx_count_distinct("client", rsd).alias("clients"))
+        F.count_distinct("client").alias("clients"))
 
 
 _PARSED = """

@@ -1,9 +1,9 @@
 """Change-log (binlog) JSON messages to typed rows.
 
-A message is ``{"type": T, "data": [row, ...], ...}``.  The envelope is parsed
-once with ``from_json``; each element of ``data`` is kept as JSON text and
-parsed into a struct of text fields, so a field's text is a JSON string as
-decoded or any other value as JSON text.
+A message is ``{"type": T, "data": [row, ...], ...}``.  Bare numbers are put in
+quotes first, so that ``1.50`` or ``1e2`` keep their text; one variant parse then
+gives the type and the fields of every row as text.  An element of ``data`` that is
+not an object, such as a text that holds JSON, is null.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from ..functions.timecols import parse_at_offset
 from ..operators.rows import rows_where
 from .lines import split_parsed
 
-ENVELOPE = "struct<type:string,data:array<string>>"
+#: Skips to the next bare number of a JSON text, passing over whole strings.
+BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])')
 USER_FIELDS = ("id", "user_name", "city")
 TRADE_FIELDS = ("id", "order_id", "buy_count", "p_id", "total_price", "create_time", "user_id", "order_status")
 TRADE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -27,30 +29,26 @@ TRADE_COLUMNS = ["offset", "dml_type", "id", "order_id", "buy_count", "p_id", "t
                  "order_status"]
 
 
-def _is_object(json_text: Column) -> Column:
-    return F.json_object_keys(json_text).isNotNull()
+def envelope(messages: DataFrame, names: tuple[str, ...], value_col: str = "value") -> DataFrame:
+    """Adds ``_env`` (type, and data as structs of the text fields ``names``) and the message-level ``_why``.
 
-
-def _fields(element: Column, names: tuple[str, ...]) -> Column:
-    schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    return F.from_json(element, schema)
-
-
-def envelope(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_env`` (type and data as element texts) and the message-level ``_why``.
-
-    The envelope is parsed in its own projection, so the checks and the
-    field reads below reuse one parse per message.
+    The message is parsed as the only element of an array, so that anything after
+    its closing brace makes it invalid.  The parse has its own projection, and the
+    checks and the field reads reuse it.
     """
-    parsed = messages.withColumn("_env", F.from_json(F.col(value_col), ENVELOPE)).withColumn(
-        "_obj", _is_object(F.col(value_col)))
+    fields = ",".join(f"`{n}`:string" for n in names)
+    quoted = F.regexp_replace(F.col(value_col), BARE_NUMBER, '$1"$2"')
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]"))), "$",
+                              f"array<struct<type:string,data:array<struct<{fields}>>>>")
+    parsed = messages.withColumn("_all", whole)
+    parsed = parsed.withColumn("_env", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
     env = F.col("_env")
     why = first_failure(
-        (F.col("_obj"), "not a JSON object"),
+        (env.isNotNull(), "not a JSON object"),
         (env["data"].isNotNull(), "data missing or not an array"),
         (F.size(env["data"]) > 0, "data empty"),
     )
-    return parsed.withColumn("_why", why).drop("_obj")
+    return parsed.withColumn("_why", why)
 
 
 def convert_trade(fields: Column) -> tuple[list[Column], Column]:
@@ -71,12 +69,9 @@ def convert_trade(fields: Column) -> tuple[list[Column], Column]:
 
 def parse_user_changes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Every message with the first changed row's fields and a ``reason`` (null when accepted)."""
-    env = envelope(messages, value_col)
-    first = env.select("offset", F.col(value_col).alias("value"), "_env", "_why",
-                       F.get(F.col("_env.data"), 0).alias("_first"))
-    first = first.select("offset", "value", "_env", "_why", _fields(F.col("_first"), USER_FIELDS).alias("_f"),
-                         _is_object(F.col("_first")).alias("_fobj"))
-    why = F.coalesce(F.col("_why"), F.when(~F.coalesce(F.col("_fobj"), F.lit(False)), F.lit("first row not an object")))
+    env = envelope(messages, USER_FIELDS, value_col)
+    first = env.select("offset", F.col(value_col).alias("value"), "_env", "_why", F.get(F.col("_env.data"), F.lit(0)).alias("_f"))
+    why = F.coalesce(F.col("_why"), F.when(F.col("_f").isNull(), F.lit("first row not an object")))
     return first.select("offset", F.col("_env.type").alias("dml_type"), *[F.col("_f")[n].alias(n) for n in USER_FIELDS],
                         "value", why.alias("reason"))
 
@@ -88,13 +83,11 @@ def ingest_user_changes(messages: DataFrame, on_error: str = "quarantine") -> tu
 
 def user_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """``(rows, rejected)``: one row per object element of ``data``, with its position ``pos``."""
-    env = envelope(messages, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
+    env = envelope(messages, USER_FIELDS, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
     bad = rows_where(env, F.col("reason").isNotNull(), ["offset", "value", "reason"])
     elems = rows_where(env, F.col("reason").isNull(), ["offset", "_env"]).select(
-        "offset", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_e"))
-    elems = elems.where(F.coalesce(_is_object(F.col("_e")), F.lit(False)))
-    elems = elems.select("offset", "pos", "dml_type", _fields(F.col("_e"), USER_FIELDS).alias("_f"))
-    rows = elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
+        "offset", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_f"))
+    rows = elems.where(F.col("_f").isNotNull()).select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
                         *[F.col("_f")[n].alias(n) for n in USER_FIELDS])
     return rows, bad
 
@@ -115,9 +108,9 @@ def _convert_rows(df: DataFrame, keep: list[str], value: str, prior_why: Column
 
 def parse_trade_changes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Every message with the first changed trade converted and a ``reason``."""
-    env = envelope(messages, value_col)
+    env = envelope(messages, TRADE_FIELDS, value_col)
     first = env.select("offset", F.col("_env.type").alias("dml_type"), F.col(value_col).alias("value"), "_why",
-                       _fields(F.get(F.col("_env.data"), 0), TRADE_FIELDS).alias("_f"))
+                       F.get(F.col("_env.data"), F.lit(0)).alias("_f"))
     return _convert_rows(first, ["offset", "dml_type"], "value", F.col("_why"))
 
 
@@ -131,13 +124,12 @@ def trade_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[Da
 
     Rejected holds bad messages (``pos`` null) and failing elements alone.
     """
-    env = envelope(messages, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
+    env = envelope(messages, TRADE_FIELDS, value_col).withColumnRenamed(value_col, "value").withColumnRenamed("_why", "reason")
     bad_messages = rows_where(env, F.col("reason").isNotNull(), ["offset", "value", "reason"]).select(
         "offset", F.lit(None).cast("int").alias("pos"), "value", "reason")
     elems = rows_where(env, F.col("reason").isNull(), ["offset", "value", "_env"]).select(
-        "offset", "value", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_e"))
-    elems = elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type", "value",
-                         _fields(F.col("_e"), TRADE_FIELDS).alias("_f"))
+        "offset", "value", F.col("_env.type").alias("dml_type"), F.posexplode(F.col("_env.data")).alias("pos", "_f"))
+    elems = elems.withColumn("pos", F.col("pos").cast("int"))
     typed = _convert_rows(elems, ["offset", "pos", "dml_type"], "value", None)
     good = rows_where(typed, F.col("reason").isNull(), ["offset", "pos", *TRADE_COLUMNS[1:]])
     bad = rows_where(typed, F.col("reason").isNotNull(), ["offset", "pos", "value", "reason"])
@@ -146,10 +138,8 @@ def trade_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[Da
 
 def change_elements(messages: DataFrame, names: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """``offset, pos, dml_type, *names`` (text) for every object element of well-formed messages."""
-    env = rows_where(envelope(messages, value_col), F.col("_why").isNull(), ["offset", "_env"])
+    env = rows_where(envelope(messages, names, value_col), F.col("_why").isNull(), ["offset", "_env"])
     elems = env.select("offset", F.col("_env.type").alias("dml_type"),
-                       F.posexplode(F.col("_env.data")).alias("pos", "_e"))
-    elems = elems.where(F.coalesce(_is_object(F.col("_e")), F.lit(False)))
-    elems = elems.select("offset", "pos", "dml_type", _fields(F.col("_e"), names).alias("_f"))
-    return elems.select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
+                       F.posexplode(F.col("_env.data")).alias("pos", "_f"))
+    return elems.where(F.col("_f").isNotNull()).select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
                         *[F.col("_f")[n].alias(n) for n in names])

@@ -91,13 +91,14 @@ def parse_feed(lines: DataFrame, feed: str, line_col: str = "line", keep: tuple[
     return typed.select(*keep, *spec.columns, "line", reason.alias("reason"))
 
 
-def guarded_key(key: str, line_col: str = "line") -> Column:
-    """The key column, raising an error on the first row that has a reject reason.
+def checked_rows(parsed: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``columns`` of every row; the first row with a reject reason stops the job.
 
-    Used unfiltered, so no optimizer rewrite can drop a bad row before it is checked.
+    The rows come out of a generator, so the check runs whatever columns are read later.
     """
     message = F.concat(F.lit("rejected input at "), F.col(key).cast("string"), F.lit(": "), F.col("reason"))
-    return F.when(F.col("reason").isNull(), F.col(key)).otherwise(F.raise_error(message)).alias(key)
+    row = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.inline(F.when(F.col("reason").isNull(), row).otherwise(F.raise_error(message))))
 
 
 def split_parsed(parsed: DataFrame, columns: list[str], on_error: str, key: str = "offset",
@@ -108,8 +109,7 @@ def split_parsed(parsed: DataFrame, columns: list[str], on_error: str, key: str
         bad = rows_where(parsed, F.col("reason").isNotNull(), [key, *reject_cols, "reason"])
         return good, bad
     if on_error == "fail":
-        good = parsed.select(guarded_key(key), *[c for c in columns if c != key])
-        return good, rows_where(parsed, F.lit(False), [key, *reject_cols, "reason"])
+        return checked_rows(parsed, columns, key), rows_where(parsed, F.lit(False), [key, *reject_cols, "reason"])
     raise ValueError("on_error is 'quarantine' or 'fail'")
 
 

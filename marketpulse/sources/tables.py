@@ -17,30 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan.
 
-    A large table arrives in many splits and is used as is.  A table stored
-    as a few unsplittable row groups would put all parsing in a handful of
-    tasks; with ``spread`` such an input is redistributed round-robin over
-    the session's parallelism first.  Jobs never rely on file row order:
-    arrival order is always an explicit column.
+    Jobs never rely on file row order: arrival order is always an explicit column.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table folder or file as a stream of new files, with the table's own schema."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

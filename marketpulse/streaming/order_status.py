@@ -11,8 +11,10 @@ in (ts, seq) order:
 * pay, not created: remember it and set a timer at the payment's own time.
 * timer: ``no_create`` for a remembered payment, ``timeout`` for a creation.
 
-Every result clears the order's state.  Timers fire when the watermark
-passes them, so outcomes are reported as the stream advances.
+An order has one result.  It is remembered for ``keep_ms`` of event time, so that
+re-sent or later events of a settled order are passed over in whichever batch they
+come.  Timers fire when the watermark passes them, so outcomes are reported as the
+stream advances.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..plans.orders import CREATE, MSG, PAY
 from ..session import scratch_path
@@ -35,7 +37,8 @@ OUTPUT = StructType([
     StructField("create_ts", TimestampType()), StructField("pay_ts", TimestampType()),
     StructField("deadline", TimestampType()), StructField("msg", StringType()),
 ])
-STATE = StructType([StructField("create_ms", LongType()), StructField("pay_ms", LongType())])
+STATE = StructType([StructField("create_ms", LongType()), StructField("pay_ms", LongType()),
+                    StructField("settled", BooleanType())])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,8 +49,9 @@ def _ts(ms):
 class OrderStatusProcessor(StatefulProcessor):
     """The transition table above, one order per key."""
 
-    def __init__(self, timeout_ms: int = 900_000):
+    def __init__(self, timeout_ms: int = 900_000, keep_ms: int = 7 * 86_400_000):
         self.timeout_ms = timeout_ms
+        self.keep_ms = keep_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -58,15 +62,18 @@ class OrderStatusProcessor(StatefulProcessor):
         return {"order_id": order_id, "status": status, "create_ts": _ts(create_ms), "pay_ts": _ts(pay_ms),
                 "deadline": _ts(deadline), "msg": MSG[status]}
 
-    def _clear(self):
-        for t in self.handle.listTimers():
+    def _settle(self, at_ms: int):
+        for t in list(self.handle.listTimers()):
             self.handle.deleteTimer(t)
-        self.state.clear()
+        self.state.update((None, None, True))
+        self.handle.registerTimer(at_ms + self.keep_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         order_id = int(key[0])
         events = pd.concat(list(rows)).sort_values(["ts", "seq"])
-        create_ms, pay_ms = self.state.get() if self.state.exists() else (None, None)
+        create_ms, pay_ms, settled = self.state.get() if self.state.exists() else (None, None, False)
+        if settled:
+            return
         done, out = False, []
         for kind, ts in zip(events["event_type"], events["ts"]):
             if done:
@@ -88,18 +95,21 @@ class OrderStatusProcessor(StatefulProcessor):
                     pay_ms = ms
                     self.handle.registerTimer(ms)
         if done:
-            self._clear()
+            self._settle(ms)
         else:
-            self.state.update((create_ms, pay_ms))
+            self.state.update((create_ms, pay_ms, False))
         if out:
             yield pd.DataFrame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if not self.state.exists():
             return
-        create_ms, pay_ms = self.state.get()
+        create_ms, pay_ms, settled = self.state.get()
+        if settled:
+            self.state.clear()
+            return
         status = "timeout" if create_ms is not None else "no_create"
-        self._clear()
+        self._settle(expiredTimerInfo.getExpiryTimeInMs())
         yield pd.DataFrame([self._row(int(key[0]), status, create_ms, pay_ms)])
 
     def close(self) -> None:
@@ -132,7 +142,7 @@ def order_status_stream(spark: SparkSession, data_dir: str, sink: str | None = N
     run = scratch_path(spark, "order-status")
     sink = sink or f"{run}/out"
     checkpoint = checkpoint or f"{run}/checkpoint"
-    schema = read_table(spark, data_dir, "order_events", spread=False).schema
+    schema = read_table(spark, data_dir, "order_events").schema
     events = stream_files(spark, table_path(data_dir, "order_events"), schema)
     q = (order_status_stream_frame(events, delay).writeStream.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).format("parquet").option("path", sink).start())

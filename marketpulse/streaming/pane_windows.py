@@ -5,7 +5,7 @@ windows; copying each event into each of them does not scale with the
 event rate.  Here each micro-batch only counts its rows per key and
 slide-sized pane and adds them to stored pane counts.  The watermark is the
 largest event time seen, less the allowed delay, carried between batches;
-rows older than the previous watermark are dropped as late.  Windows whose
+a row is dropped as late only when every window holding it has been emitted.  Windows whose
 end the watermark passed in this batch are then emitted once, each computed
 from the stored panes of its own span by the +count/-count running sum of
 ``operators.windows``.  State is read only from earlier batch ids, so a
@@ -42,7 +42,8 @@ def pane_window_query(rows: DataFrame, keys: Sequence[str], sink: str, state: st
             prior = None if row is None else row["max_us"]
         wm_prev = None if prior is None else prior - delay_us
         ts_us = micros(F.col("ts"))
-        fresh = batch if wm_prev is None else batch.where(ts_us >= F.lit(wm_prev))
+        e_lo = None if wm_prev is None else wm_prev // slide_us + 1  # first window end not emitted yet
+        fresh = batch if e_lo is None else batch.where(F.floor(ts_us / F.lit(slide_us)) + k >= F.lit(e_lo))
         fresh = fresh.select(*keys, F.floor(ts_us / F.lit(slide_us)).alias("_p"), ts_us.alias("_us")).cache()
         fresh.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_c")) \
             .write.mode("overwrite").parquet(f"{panes_path}/batch={batch_id}")
@@ -54,7 +55,6 @@ def pane_window_query(rows: DataFrame, keys: Sequence[str], sink: str, state: st
             return
         wm = high - delay_us
         e_hi = wm // slide_us                       # window ends E = e * slide with E <= wm
-        e_lo = None if wm_prev is None else wm_prev // slide_us + 1
         if e_lo is not None and e_lo > e_hi:
             return
         stored = spark.read.parquet(panes_path).where(F.col("batch") <= batch_id).where(F.col("_p") <= e_hi - 1)

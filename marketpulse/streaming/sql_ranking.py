@@ -48,15 +48,14 @@ def hot_items_sql_changes(behavior: DataFrame, folder: str, checkpoint: str, n:
         session = batch.sparkSession
         count_table.write_batch(batch.select("window_end", "item_id", "cnt"), batch_id)
         touched = batch.select("window_end").distinct()
-        current = count_table.read(session).join(touched, "window_end", "left_semi")
+        current = count_table.read(session, before=batch_id + 1).join(touched, "window_end", "left_semi")
         current.createOrReplaceTempView("_touched_counts")
         ranked = session.sql(RANK_SQL.format(view="_touched_counts", n=int(n)))
         new = ranked.groupBy("window_end").agg(
             F.array_sort(F.collect_list(F.struct("row_num", "item_id", "cnt"))).alias("rows"))
-        try:
-            old = ranking_table.read(session).join(touched, "window_end", "left_semi")
-        except Exception:  # no ranking stored yet
-            old = new.where(F.lit(False))
+        # A batch that runs again compares with the ranking before it, not with its own.
+        old = (ranking_table.read(session, before=batch_id).join(touched, "window_end", "left_semi")
+               if batch_id > 0 else new.where(F.lit(False)))
         new_rows = new.select("window_end", F.explode("rows").alias("r"))
         old_rows = old.select("window_end", F.explode("rows").alias("r"))
         adds = new_rows.exceptAll(old_rows).withColumn("is_add", F.lit(True))

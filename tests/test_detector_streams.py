@@ -18,7 +18,7 @@ def _run(frame, out, ckpt):
 
 def test_detector_streams_equal_batch(spark, sf_small, tmp_path):
     use_rocksdb(spark)
-    logins = read_table(spark, sf_small, "login_events", spread=False)
+    logins = read_table(spark, sf_small, "login_events")
     src = str(tmp_path / "in")
     # Event-time order in two files, then a made-up far-future event that closes everything.
     cut = logins.approxQuantile("seq", [0.5], 0.0)[0]
@@ -46,7 +46,7 @@ def test_click_cap_stream_equals_batch(spark, odd_dir, tmp_path):
     from marketpulse.plans import marketing
     from marketpulse.streaming.click_cap import click_cap_query
     use_rocksdb(spark)
-    clicks = read_table(spark, odd_dir, "ad_clicks", spread=False)
+    clicks = read_table(spark, odd_dir, "ad_clicks")
     src = str(tmp_path / "in")
     clicks.coalesce(1).write.parquet(src)
     # A made-up click far in the future closes every day.
@@ -86,7 +86,7 @@ def test_order_timeouts_stream_equals_batch(spark, odd_dir, tmp_path):
     from marketpulse.plans import orders
     from marketpulse.streaming.order_timeouts import order_timeouts_stream
     use_rocksdb(spark)
-    events = read_table(spark, odd_dir, "order_events", spread=False)
+    events = read_table(spark, odd_dir, "order_events")
     src = str(tmp_path / "in")
     events.coalesce(1).write.parquet(src)
     # A made-up event far in the future passes every deadline.

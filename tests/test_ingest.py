@@ -39,8 +39,10 @@ def test_bad_lines_are_quarantined(spark):
     assert sorted(r.offset for r in good.collect()) == [0, 6]
     assert sorted(r.offset for r in bad.collect()) == [1, 2, 3, 4, 5, 7]
     assert good.where("offset = 6").first().behavior == ""
-    with pytest.raises(Exception):
-        ingest_feed(lines, "behavior", on_error="fail")[0].collect()
+    strict = ingest_feed(lines, "behavior", on_error="fail")[0]
+    for run in (strict.collect, strict.count, strict.groupBy("behavior").count().collect):
+        with pytest.raises(Exception, match="rejected input"):
+            run()
     assert ingest_feed(lines.where("offset = 0"), "behavior", on_error="fail")[0].count() == 1
 
 
@@ -97,3 +99,29 @@ def test_trade_conversion(spark):
     ts = good.where("offset = 0").select(F.unix_seconds("ts").alias("s")).first().s
     assert ts == 1700000000  # 2023-11-15 06:13:20 at UTC+8
     assert sorted(r.offset for r in bad.collect()) == [1, 2]
+
+
+def test_change_log_values_keep_their_text(spark):
+    # Made-up trades whose prices are written as bare numbers or text.
+    prices = ["1.50", "1.500", "1e2", "10000000.5", "12345678901234.56", '"19.90"', "-3", "007"]
+    row = ('{"type":"INSERT","data":[{"id":1,"order_id":"2","buy_count":1,"p_id":"a 1.50 \\" 2","total_price":%s,'
+           '"create_time":"2024-03-04 08:00:00","user_id":3,"order_status":null}]}')
+    messages = spark.createDataFrame([(i, row % p) for i, p in enumerate(prices)], "offset long, value string")
+    good, bad = changelog.ingest_trade_changes(messages)
+    assert {r.offset: str(r.total_price) for r in good.collect()} == {
+        0: "1.50", 3: "10000000.50", 4: "12345678901234.56", 5: "19.90", 6: "-3.00"}
+    assert {r.p_id for r in good.collect()} == {'a 1.50 " 2'}
+    assert sorted(r.offset for r in bad.collect()) == [1, 2, 7]
+    texts = changelog.change_elements(messages, changelog.TRADE_FIELDS).collect()
+    assert [r.total_price for r in sorted(texts, key=lambda r: r.offset)][:5] == prices[:5]
+
+
+def test_change_log_rows_must_be_objects(spark):
+    # Made-up messages: a row, a text that holds a row, junk after the message, two messages, a text.
+    values = ['{"type":"INSERT","data":[{"id":"1"}]}', '{"type":"INSERT","data":["{\\"id\\":\\"1\\"}",{"id":"2"}]}',
+              '{"type":"INSERT","data":[{"id":"1"}]} xyz', '{"data":[{"id":"1"}]},{"data":[]}', '"text"']
+    messages = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    good, bad = changelog.ingest_user_changes(messages)
+    assert [r.offset for r in good.collect()] == [0]
+    assert sorted(r.offset for r in bad.collect()) == [1, 2, 3, 4]
+    assert sorted((r.offset, r.pos, r.id) for r in changelog.user_change_rows(messages)[0].collect()) == [(0, 0, "1"), (1, 1, "2")]

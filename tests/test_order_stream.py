@@ -34,6 +34,22 @@ def test_stream_agrees_with_batch_when_events_precede_timers(spark, tmp_path):
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
 
 
+def test_events_after_the_result_change_nothing(spark, tmp_path):
+    use_rocksdb(spark)
+    # A made-up order whose payment is sent again in a later file.
+    files = [[(1, 1, "create", "", 0), (2, 1, "pay", "a", 100)], [(3, 1, "pay", "a", 100)], [(4, 2, "create", "", 5000)],
+             [(5, 3, "create", "", 6000)]]
+    src = str(tmp_path / "in")
+    for rows in files:
+        ev = spark.createDataFrame([(s, o, k, t, T0 + dt.timedelta(seconds=x)) for s, o, k, t, x in rows], SCHEMA)
+        ev.coalesce(1).write.mode("append").parquet(src)
+    stream = read_parquet_stream(spark, src, ev.schema, max_files=1)
+    q = (order_status_stream_frame(stream, "1 hour").writeStream.option("checkpointLocation", str(tmp_path / "c"))
+         .trigger(availableNow=True).format("parquet").option("path", str(tmp_path / "out")).start())
+    q.awaitTermination()
+    assert [r.status for r in spark.read.parquet(str(tmp_path / "out")).where("order_id = 1").collect()] == ["paid"]
+
+
 def test_replay_over_table(spark, sf_small):
     got = order_status_stream(spark, sf_small)
     batch = {r.order_id: r.status for r in orders.order_status(spark, sf_small).collect()}
