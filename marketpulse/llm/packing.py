@@ -13,13 +13,18 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
 from marketpulse.llm.blocks import block_count, read_table
+from marketpulse.llm.words import text_slices
 
 BLOCK_BYTES = 8 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -27,6 +32,67 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "source string, ids array<int>")
 
 
+#: Bytes that can end a white-space character, in ASCII or in UTF-8.
+_SPACE_ENDS = np.zeros(256, bool)
+_SPACE_ENDS[[*range(0x09, 0x0E), *range(0x1C, 0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
+_SPACES = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
+_WORD_ENDS = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+_MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    tok = Tokenizer.from_file(path)
+    tok.encode_special_tokens = True
+    return tok
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut between words, marks and the white space after them, and the number of chunks of each."""
+    binary = texts.cast(pa.large_binary())
+    ends = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset:binary.offset + len(binary) + 1]
+    data = np.frombuffer(binary.buffers()[2], np.uint8)[ends[0]:ends[-1]] if binary.buffers()[2] else np.zeros(0, np.uint8)
+    ends = ends - ends[0]
+    cut = np.zeros(len(data) + 1, bool)
+    word = _WORD_ENDS[data]
+    word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # the accented letters of Latin-1
+    cut[1:-1] = (_SPACES[data[1:]] & (word[:-1] | ~_SPACE_ENDS[data[:-1]])) | (_MARKS[data[1:]] & word[:-1])
+    cut[ends] = True
+    at = np.flatnonzero(cut)
+    chunks = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data)))
+    return chunks, np.diff(np.searchsorted(at, ends))
+
+
+def token_ids(texts: pa.Array, tok: Tokenizer) -> Iterator[np.ndarray]:
+    """The ids of each text, without special tokens.
+
+    A byte-level tokenizer never joins a character with white space after it, nor a word
+    with a mark after it, so each distinct chunk between such places is encoded once.
+    Other tokenizers encode whole texts.
+    """
+    split = tok.pre_tokenizer
+    if not (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tok.normalizer is None):
+        for text in texts:
+            yield np.array(tok.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
+        return
+    chunks, counts = _chunks(texts)
+    coded = chunks.dictionary_encode()
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary
+    ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+    for at in range(0, len(distinct), 4096):
+        found = [e.ids for e in tok.encode_batch_fast(distinct[at:at + 4096].to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter((i for x in found for i in x), "<u4", int(sizes[-1].sum())))
+    ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+    starts = np.cumsum(sizes) - sizes
+    first = 0
+    for n in counts:
+        own = codes[first:first + n]
+        size = sizes[own]
+        yield ids[np.arange(size.sum()) + np.repeat(starts[own] - np.cumsum(size) + size, size)]
+        first += n
+
+
 def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dict[str, float],
                  size: int, quantum: int | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, window, offset) of every piece.
@@ -92,15 +158,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
                         F.sum("bytes").over(per_source).alias("total"))
 
     def pack(texts: pa.Table, plan: pa.Table) -> pa.Table:
-        from tokenizers import Tokenizer
-
         texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tok = Tokenizer.from_file(tokenizer)
-        tok.encode_special_tokens = True
-        ids = []
-        column = texts["text"].fill_null("").to_pylist()
-        for at in range(0, len(column), 64):
-            ids += [np.array([*e.ids, end_id], "<u4") for e in tok.encode_batch(column[at:at + 64], add_special_tokens=False)]
+        end = np.array([end_id], "<u4")
+        ids = [np.concatenate([x, end]) for batch in text_slices(texts.select(["text"]).to_batches(), 0)
+               for x in token_ids(batch.column(0).fill_null(""), _tokenizer(tokenizer))]
+        texts = texts.drop_columns(["text"])
         names, doc_ids = texts["source"].to_pylist(), texts["doc_id"].to_pylist()
         queues: dict[str, deque] = {}
         for i, name in enumerate(names):

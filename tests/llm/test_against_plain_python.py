@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from marketpulse.llm import language_model, line_dedup, near_duplicates, packing, personal_data, quality_rules, repeated_passages
 
@@ -173,3 +174,12 @@ def test_repeated_passages(spark, folder, texts):
         expected[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
     got = {r[0]: tuple(r[1:]) for r in repeated_passages.repeated_passages_removed(spark, folder).collect()}
     assert got == expected and sum(v[1] for v in got.values()) > 1000
+
+
+def test_chunked_token_ids_equal_those_of_whole_texts():
+    # Made-up text with the white space, marks and letters that a chunk may start or end with.
+    texts = pa.array(["", " ", "a  b \n\n c　 d", "x\x1c y \x85q", "it's é's ×. ÷ …. don't!' 1.5,é, à la.  <|endoftext|> he'll\t\tgo "])
+    tok = packing._tokenizer(packing.tokenizer_path())
+    for part in (texts, texts[2:], texts[:0]):
+        whole = [tok.encode(t, add_special_tokens=False).ids for t in part.to_pylist()]
+        assert [x.tolist() for x in packing.token_ids(part, tok)] == whole
