@@ -19,6 +19,8 @@ _CENTRAL = 0.75
 #: For three dimensions: 0.75 quantile of chi-square over the mean square of what lies below it.
 _CONSISTENCY = 1.86
 _STEPS = 3
+#: Least variance of each statistic.  That of f2 keeps texts of any length with two repeated lines, however rare those are.
+_FLOOR = [0.01, 0.01, 0.1]
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -75,10 +77,10 @@ def _distance(centre: str = "m", spread: str = "s") -> Column:
 
 
 def _estimates(rows: DataFrame, keys: list[str], scale: float) -> DataFrame:
-    """Mean and covariance per group; a small ridge keeps constant statistics from giving endless distances."""
+    """Mean and covariance per group; the floor keeps constant statistics from giving endless distances."""
     n = len(FEATURES)
     means = [F.avg(FEATURES[i]).alias(f"m{i}") for i in range(n)]
-    spread = [(F.covar_pop(FEATURES[j], FEATURES[i]) * scale + (0.01 if i == j else 0.0)).alias(f"s{j}{i}")
+    spread = [(F.covar_pop(FEATURES[j], FEATURES[i]) * scale + (_FLOOR[i] if i == j else 0.0)).alias(f"s{j}{i}")
               for i in range(n) for j in range(i + 1)]
     return rows.groupBy(*keys).agg(*means, *spread, F.count("*").alias("members"))
 
