@@ -3,6 +3,7 @@
 Each document gets a vector of transformed statistics.  Minimum-covariance-determinant
 steps estimate the centre and spread of each language and source from its most
 central three quarters; documents far out by Mahalanobis distance are rejected.
+Small groups are judged by their language, and small languages by all documents.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ _CONSISTENCY = 1.86
 _STEPS = 3
 #: Least variance of each statistic.  That of f2 keeps texts of any length with two repeated lines, however rare those are.
 _FLOOR = [0.01, 0.01, 0.1]
+#: Among all languages, words may be several times longer than usual without being junk.
+_FLOOR_ALL = [2.0, 0.01, 0.1]
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -76,24 +79,44 @@ def _distance(centre: str = "m", spread: str = "s") -> Column:
     return sum((x * x for x in z), F.lit(0.0))
 
 
-def _estimates(rows: DataFrame, keys: list[str], scale: float) -> DataFrame:
+def _estimates(rows: DataFrame, keys: list[str], scale: float, floor: list[float]) -> DataFrame:
     """Mean and covariance per group; the floor keeps constant statistics from giving endless distances."""
     n = len(FEATURES)
     means = [F.avg(FEATURES[i]).alias(f"m{i}") for i in range(n)]
-    spread = [(F.covar_pop(FEATURES[j], FEATURES[i]) * scale + (_FLOOR[i] if i == j else 0.0)).alias(f"s{j}{i}")
+    spread = [(F.covar_pop(FEATURES[j], FEATURES[i]) * scale + (floor[i] if i == j else 0.0)).alias(f"s{j}{i}")
               for i in range(n) for j in range(i + 1)]
     return rows.groupBy(*keys).agg(*means, *spread, F.count("*").alias("members"))
 
 
-def robust_distances(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``distance`` from the robust centre of their group, and ``members`` of its central part."""
-    estimates = _estimates(rows, keys, 1.0)
+def robust_estimates(rows: DataFrame, keys: list[str], floor: list[float], few: bool = False) -> DataFrame:
+    """Centre, spread and ``members`` of the central part of each group; ``few`` groups are sent to every executor."""
+    sent = F.broadcast if few else (lambda df: df)
+    estimates = _estimates(rows, keys, 1.0, floor)
     for _ in range(_STEPS):
-        placed = rows.join(estimates, keys).withColumn("distance", _distance())
+        placed = rows.join(sent(estimates), keys).withColumn("distance", _distance())
         limits = placed.groupBy(*keys).agg(F.percentile_approx("distance", _CENTRAL, 1000).alias("limit"))
-        central = placed.select(*keys, *FEATURES, "distance").join(limits, keys).where("distance <= limit")
-        estimates = saved(_estimates(central, keys, _CONSISTENCY))
-    return rows.join(estimates, keys).withColumn("distance", _distance())
+        central = placed.select(*keys, *FEATURES, "distance").join(sent(limits), keys).where("distance <= limit")
+        estimates = saved(_estimates(central, keys, _CONSISTENCY, floor))
+    return estimates
+
+
+def robust_distances(rows: DataFrame, min_members: int) -> DataFrame:
+    """``rows`` with ``distance`` from the robust centre of their language and source.
+
+    A group whose central part has under ``min_members`` documents is measured by its
+    language, and by all documents if that is small too.
+    """
+    def packed(estimates: DataFrame, name: str, *keys: str) -> DataFrame:
+        return estimates.select(*keys, F.struct(*[c for c in estimates.columns if c not in ("g_lang", "g_source", "g_all")]).alias(name))
+
+    own = packed(robust_estimates(rows, ["g_lang", "g_source"], _FLOOR), "own", "g_lang", "g_source")
+    language = packed(robust_estimates(rows, ["g_lang"], _FLOOR, few=True), "language", "g_lang")
+    everything = packed(robust_estimates(rows, ["g_all"], _FLOOR_ALL, few=True), "everything")
+    chosen = (F.when(F.col("own.members") >= min_members, F.col("own"))
+              .when(F.col("language.members") >= min_members, F.col("language")).otherwise(F.col("everything")))
+    estimates = (own.join(F.broadcast(language), "g_lang").crossJoin(F.broadcast(everything))
+                 .select("g_lang", "g_source", chosen.alias("e")).select("g_lang", "g_source", "e.*"))
+    return rows.join(estimates, ["g_lang", "g_source"]).withColumn("distance", _distance())
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -103,9 +126,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated`` percent of
     them in repeated eight-word windows.  The others are kept unless they lie further
-    than ``max_distance`` (squared) from their language and source.  Groups whose central part
-    has under ``min_members`` documents are too small to judge by, so their documents
-    stay.  Null languages and sources form groups of their own.
+    than ``max_distance`` (squared) from their language and source.  Where the central part
+    of these has under ``min_members`` documents, the whole language is the measure, and all
+    documents if it is small too.  Null languages and sources form groups of their own.
     """
     keep = keep or [id_col]
     names = [f"c{i}" for i in range(len(keep))]
@@ -114,12 +137,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts = text_statistics(renamed, "body", [*names, "g_lang", "g_source"])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     words = F.greatest("n_words", F.lit(1))
-    rows = saved(counts.withColumn("base_failed", failed)
+    rows = saved(counts.withColumn("base_failed", failed).withColumn("g_all", F.lit(0))
                  .withColumn("f0", 4 * F.log(F.greatest("word_chars", F.lit(1)) / words))
                  .withColumn("f1", F.log1p(200 * F.col("n_symbols") / words))
                  .withColumn("f2", F.log1p(20 * F.col("n_dup_lines") / F.sqrt(words))))
-    good = robust_distances(rows.where(~F.col("base_failed")), ["g_lang", "g_source"])
-    stays = (F.col("distance") <= max_distance) | (F.col("members") < min_members)
+    good = robust_distances(rows.where(~F.col("base_failed")), min_members)
+    stays = F.col("distance") <= max_distance
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = good.select(*names, *figures, stays.alias("kept"), "distance").unionByName(
         rows.where("base_failed").select(*names, *figures, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")))

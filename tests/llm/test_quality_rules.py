@@ -24,3 +24,12 @@ def test_short_texts_with_a_repeated_line_stay(spark):
         own = lines(rng, 8)
         rows.append((i, own + own[::5][:n], "en", "web"))
     assert all(kept(spark, rows).values())
+
+
+def test_small_sources_and_rare_languages_are_judged(spark):
+    rng = random.Random(4)
+    rows = [(i, lines(rng, 12), "en", f"site{i % 12}") for i in range(60)]
+    rows += [(100 + i, lines(rng, 12, "ungsweise"), "xx", "web") for i in range(3)]
+    junk = {200: "en", 201: "xx"}
+    rows += [(i, [x.replace(" ", " #$|* ") for x in lines(rng, 12)], lang, "site1") for i, lang in junk.items()]
+    assert {i for i, stays in kept(spark, rows).items() if not stays} == set(junk)
