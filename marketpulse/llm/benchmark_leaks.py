@@ -2,8 +2,9 @@
 
 Words become a template: numbers, units after numbers and names turn into typed
 placeholders.  Windows of template words are joined by hash, and neighbouring matches
-form a passage.  A passage counts if its slots are consistent: wherever the question
-repeats a value, the document repeats its own.
+form a passage.  A passage counts if its slots are mostly consistent: where the question
+repeats a value, the document repeats its own.  Enough windows with the question's own
+words and values count in any case.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ UNITS = ["mm", "cm", "m", "km", "g", "kg", "mg", "t", "ml", "l", "s", "min", "h"
          "dollars", "euros", "cents", "percent", "%", "$", "€"]
 PLACEHOLDERS = ["<number>", "<unit>", "<name>"]
 _MARKS = ".,;:!?()[]{}\"'"
+#: What may stand before the first digit of a number.
+_SIGNS = "$€£¥-−+([{\"'"
 
 
 def split_text(text: Column) -> Column:
@@ -30,7 +33,9 @@ def split_text(text: Column) -> Column:
 
 
 def _is_number(word: Column) -> Column:
-    return (word >= "0") & (word < ":")
+    first = F.ltrim(word, F.lit(_SIGNS))
+    # Most words begin with a-z and need no trimming.
+    return ~((word >= "a") & (word < "{")) & (first >= "0") & (first < ":")
 
 
 def template(words: str) -> Column:
@@ -55,13 +60,24 @@ def _windows(rows: DataFrame, *kept: str) -> DataFrame:
             .select(*kept, F.posexplode(F.transform(places, lambda i: F.xxhash64(F.slice("t", i, WINDOW)))).alias("at", "h")))
 
 
+def _equal_windows(words: str) -> Column:
+    """How many windows have the same words ``a`` and ``b`` throughout, apart from case."""
+
+    def step(state: Column, x: Column) -> Column:
+        run = F.when(F.lower(x["a"]) == F.lower(x["b"]), state["run"] + 1).otherwise(0)
+        return F.struct(run.alias("run"), (state["n"] + (run >= WINDOW).cast("int")).alias("n"))
+
+    return F.aggregate(words, F.struct(F.lit(0).alias("run"), F.lit(0).alias("n")), step, lambda state: state["n"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", min_windows: int = 5) -> DataFrame:
     """Passages of ``docs`` that repeat a benchmark item: doc_id, item_id, first_word, n_words, n_windows, verbatim.
 
     A passage has at least ``min_windows`` windows of eight template words in common
-    with the item, or all that the item has.  ``verbatim`` tells whether the slots also hold the
-    item's own values.  Items under eight words are not searched for; null and shorter texts leak nothing.
+    with the item, or all that the item has.  Of the values that the item repeats, at least half must be
+    repeated in the passage too, unless as many windows hold the item's own words and values.
+    ``verbatim`` tells whether all slots hold the item's own values.  Items under eight words are not searched for; null and shorter texts leak nothing.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
@@ -73,20 +89,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
                 .agg(F.count_distinct("item_at").alias("n_windows"), F.min("at").alias("first"), F.max("at").alias("last")))
     passages = saved(passages.join(sizes, "item_id")
-                     .where(F.col("n_windows") >= F.least(F.lit(min_windows), F.size("item_words") - WINDOW + 1)))
+                     .withColumn("enough", F.least(F.lit(min_windows), F.size("item_words") - WINDOW + 1))
+                     .where("n_windows >= enough"))
     length = F.col("last") - F.col("first") + WINDOW
     found = passages.join(docs, "doc_id").select(
-        "doc_id", "item_id", "n_windows", "first", length.alias("n_words"),
+        "doc_id", "item_id", "n_windows", "enough", "first", length.alias("n_words"),
         F.slice(split_text(F.col("text")), F.col("first") + 1, length).alias("here"),
         F.slice("item_words", F.col("first") - F.col("shift") + 1, length).alias("there"))
-    slots = F.filter(F.arrays_zip(template("there").alias("kind"), F.col("there").alias("a"), F.col("here").alias("b")),
-                     lambda x: x["kind"].isin(PLACEHOLDERS))
-    values = F.transform(slots, lambda x: F.struct(F.btrim(x["a"], F.lit(_MARKS)).alias("a"), F.btrim(x["b"], F.lit(_MARKS)).alias("b")))
-    found = found.select("doc_id", "item_id", F.col("first").alias("first_word"), "n_words", "n_windows",
-                         F.array_distinct(values).alias("values"))
-    consistent = F.size("values") == F.size(F.array_distinct(F.col("values.a")))
-    return found.where(consistent).select("doc_id", "item_id", "first_word", "n_words", "n_windows",
-                                          F.forall("values", lambda x: x["a"] == x["b"]).alias("verbatim"))
+    words = F.transform(F.arrays_zip(template("there").alias("kind"), F.col("there").alias("a"), F.col("here").alias("b")),
+                        lambda x: F.struct(x["kind"].alias("kind"), F.btrim(x["a"], F.lit(_MARKS)).alias("a"),
+                                           F.btrim(x["b"], F.lit(_MARKS)).alias("b")))
+    found = found.select("doc_id", "item_id", F.col("first").alias("first_word"), "n_words", "n_windows", "enough",
+                         F.inline(F.array(F.struct(words.alias("words")))))
+    slots = F.transform(F.filter("words", lambda x: x["kind"].isin(PLACEHOLDERS)), lambda x: F.struct(x["a"].alias("a"), x["b"].alias("b")))
+    found = found.select("doc_id", "item_id", "first_word", "n_words", "n_windows", "enough", _equal_windows("words").alias("equal"),
+                         F.size(slots).alias("n_slots"), F.array_distinct(slots).alias("values"))
+    repeats = F.col("n_slots") - F.size(F.array_distinct(F.col("values.a")))
+    consistent = 2 * (F.col("n_slots") - F.size("values")) >= repeats
+    return found.where(consistent | (F.col("equal") >= F.col("enough"))).select(
+        "doc_id", "item_id", "first_word", "n_words", "n_windows", F.forall("values", lambda x: x["a"] == x["b"]).alias("verbatim"))
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
