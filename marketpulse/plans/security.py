@@ -11,19 +11,20 @@ the log with attempts is spread over many tasks.
   failure less than ``within`` earlier (signed, so older failures warn).
 * bursts: a failure opens a period ``[t0, t0 + within]``; failures inside
   join it, any other event inside cancels it, and the first event after it
-  closes it.  Bursts are found per cluster of back-to-back failures, each
-  within ``within`` of the previous one; a cluster is folded in order with
-  ``aggregate``.  Clusters end at any other event or at a gap over
-  ``within``, which bounds their length by the attempt rate.
+  closes it.  ``operators.periods`` finds them, spreading one user's or one
+  address's attempts over as many tasks as they cover hours.
+* address bursts: the same periods per source address over failures alone,
+  kept where they name several users.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import day_at, duration_micros, from_micros, micros
+from ..functions.timecols import day_at, duration_micros, micros
 from ..operators.ordered import following_first, number_bucket, preceding_last, time_bucket
+from ..operators.periods import ENDS, periods
 from ..sources.tables import read_table
 
 FAIL = "fail"
@@ -61,45 +62,44 @@ def repeated_fails(logins: DataFrame, within: str = WITHIN) -> DataFrame:
 
 def fail_bursts(logins: DataFrame, within: str = WITHIN, min_fails: int = 2) -> DataFrame:
     """Bursts of failures: ``user_id, first_fail_ts, last_fail_ts, fail_count, msg``."""
-    w_us = duration_micros(within)
-    bucket = time_bucket("ts", TIME_BUCKET_SECONDS)
-    events = logins.select("user_id", "ts", "seq", "event_type")
-    d = preceding_last(events, ["user_id"], ["ts", "seq"], bucket, ["event_type"], out="_prev")
-    d = following_first(d, ["user_id"], ["ts", "seq"], bucket, ["event_type"], out="_next")
-    prev = F.col("_prev")
-    starts = _is_fail() & (prev.isNull() | ~F.coalesce(prev["event_type"] == F.lit(FAIL), F.lit(False)) |
-                           (micros(F.col("ts")) - micros(prev["ts"]) > F.lit(w_us)))
-    fails = d.where(_is_fail()).withColumn("_start", starts)
-    fails = preceding_last(fails, ["user_id"], ["ts", "seq"], bucket, [], out="_cluster",
-                           when=F.col("_start"), inclusive=True)
-    clusters = fails.groupBy("user_id", F.col("_cluster")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("ts"), F.col("seq")))).alias("_fails"),
-        F.max_by(F.col("_next"), F.struct(F.col("ts"), F.col("seq"))).alias("_after"))
-
-    def step(acc, x):
-        t = micros(x["ts"])
-        opens = acc["start"].isNull() | (t > acc["start"] + F.lit(w_us))
-        closed = F.when(acc["start"].isNotNull(), F.array_append(acc["done"], F.struct(
-            acc["start"].alias("start"), acc["last"].alias("last"), acc["n"].alias("n")))).otherwise(acc["done"])
-        return F.when(opens, F.struct(closed.alias("done"), t.alias("start"), t.alias("last"), F.lit(1).alias("n"))) \
-            .otherwise(F.struct(acc["done"].alias("done"), acc["start"].alias("start"), t.alias("last"),
-                                (acc["n"] + 1).alias("n")))
-
-    empty = F.array().cast("array<struct<start:bigint,last:bigint,n:int>>")
-    init = F.struct(empty.alias("done"), F.lit(None).cast("bigint").alias("start"),
-                    F.lit(None).cast("bigint").alias("last"), F.lit(0).alias("n"))
-    folded = clusters.select("user_id", "_after", F.aggregate("_fails", init, step).alias("_s"))
-    after = F.col("_after")
-    last_start = F.col("_s.start")
-    cancelled = after.isNotNull() & ~F.coalesce(after["event_type"] == F.lit(FAIL), F.lit(False)) & (
-        micros(after["ts"]) <= last_start + F.lit(w_us))
-    last = F.struct(last_start.alias("start"), F.col("_s.last").alias("last"), F.col("_s.n").alias("n"))
-    bursts = F.when(cancelled, F.col("_s.done")).otherwise(F.array_append(F.col("_s.done"), last))
-    out = folded.select("user_id", F.explode(bursts).alias("b")).where(F.col("b.n") >= min_fails)
-    return out.select(
-        "user_id", from_micros(F.col("b.start")).alias("first_fail_ts"), from_micros(F.col("b.last")).alias("last_fail_ts"),
-        F.col("b.n").cast("int").alias("fail_count"),
-        F.concat(F.lit("login fail in 2s for "), F.col("b.n").cast("string"), F.lit(" times.")).alias("msg"))
+    members = _burst_rows(logins, "user_id", _is_fail(), within)
+    bursts = members.groupBy("user_id", "opened_by").agg(
+        F.min("ts").alias("first_fail_ts"), F.max("ts").alias("last_fail_ts"), F.count(F.lit(1)).cast("int").alias("fail_count"),
+        F.max(F.col("role") == F.lit(ENDS)).alias("_cancelled"))
+    return bursts.where(~F.col("_cancelled") & (F.col("fail_count") >= min_fails)).select(
+        "user_id", "first_fail_ts", "last_fail_ts", "fail_count",
+        F.concat(F.lit("login fail in 2s for "), F.col("fail_count").cast("string"), F.lit(" times.")).alias("msg"))
+
+
+def _burst_rows(logins: DataFrame, key: str, fails: Column, within: str) -> DataFrame:
+    """Every login row of a burst of ``key``, with the ``seq`` of the failure that opened it."""
+    at = micros(F.col("ts"))
+    columns = list(dict.fromkeys([key, "user_id", "ts", "seq"]))
+    rows, _ = periods(logins.select(*columns, fails.alias("_fail")), [key], ["ts", "seq"], "seq",
+                      kind=F.when(F.col("_fail"), 0).otherwise(1), clock=at,
+                      until=F.when(F.col("_fail"), at + F.lit(duration_micros(within) + 1)),
+                      block=time_bucket("ts", TIME_BUCKET_SECONDS), payload=columns, opening=(0,))
+    return rows
+
+
+def address_bursts(logins: DataFrame, within: str = WITHIN, min_users: int = 2) -> DataFrame:
+    """Bursts of failures from one address: ``ip, first_fail_ts, last_fail_ts, fail_count, users``.
+
+    Only failures count, so a right guess between them hides nothing; a burst is kept when it
+    names at least ``min_users`` users.
+    """
+    members = _burst_rows(logins.where(_is_fail()), "ip", F.lit(True), within)
+    per_user = members.groupBy("ip", "opened_by", "user_id").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    bursts = per_user.groupBy("ip", "opened_by").agg(
+        F.min("_first").alias("first_fail_ts"), F.max("_last").alias("last_fail_ts"), F.sum("_n").alias("fail_count"),
+        F.count(F.lit(1)).alias("users"))
+    return bursts.where(F.col("users") >= min_users).drop("opened_by")
+
+
+def login_fail_ip_bursts(spark: SparkSession, data_dir: str, within: str = WITHIN, min_users: int = 2) -> DataFrame:
+    """Addresses whose failed logins name several users within ``within`` of a first failure."""
+    return address_bursts(read_table(spark, data_dir, "gateway_logins"), within, min_users)
 
 
 def consecutive_login_fails(spark: SparkSession, data_dir: str, within: str = WITHIN) -> DataFrame:
@@ -183,3 +183,16 @@ WITH a AS (
 SELECT CAST(first_fail_ts AS DATE) AS day, detector, count(*) AS alerts, count(DISTINCT user_id) AS users
 FROM a GROUP BY 1, 2
 """
+
+LOGIN_FAIL_IP_BURSTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT ip, user_id, ts, row_number() OVER (PARTITION BY ip ORDER BY ts, seq) AS i
+  FROM gateway_logins WHERE event_type = 'fail'),
+s AS (
+  SELECT ip, user_id, ts, i, ts AS t0 FROM e WHERE i = 1
+  UNION ALL
+  SELECT e.ip, e.user_id, e.ts, e.i, CASE WHEN e.ts <= s.t0 + INTERVAL 2 SECOND THEN s.t0 ELSE e.ts END
+  FROM s JOIN e ON e.ip = s.ip AND e.i = s.i + 1)
+SELECT ip, t0 AS first_fail_ts, max(ts) AS last_fail_ts, count(*) AS fail_count, count(DISTINCT user_id) AS users
+FROM s GROUP BY ip, t0 HAVING count(DISTINCT user_id) >= 2
+"""
