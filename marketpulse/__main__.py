@@ -8,7 +8,7 @@
         --input2 /data/shop/receipts --output /out/reconciliation --checkpoint /shared/ckpt/reconciliation
 
 Thresholds are passed as ``--param name=value`` and converted to the type
-of the job's default.  Batch output is written as Parquet.
+of the job's default.  Batch output is written as Parquet into a new folder.
 """
 
 from __future__ import annotations
@@ -31,43 +31,53 @@ def _params(func, pairs):
     return out
 
 
-# Feed of each streaming input when it is read as CSV lines from a topic.
+# Feed of each streaming input when it is read as CSV lines from a topic or a text log.
 LINE_FEEDS = {"behavior": "behavior", "market": "marketing", "clicks": "ad_click", "logins": "login",
               "orders": "order", "receipts": "receipt"}
 
 
-def _source(spark, path, servers, topic, kind):
-    """A streaming input of one kind, from a Parquet folder or file, or from a topic of lines."""
+def _typed(raw, kind):
+    """Typed rows of one kind from ``offset, value`` lines or messages."""
     from .sources import changelog
     from .sources.lines import ingest_feed
-    from .streaming.io import read_topic, stream_files
 
-    if servers:
-        raw = read_topic(spark, servers, topic)
-        if kind in LINE_FEEDS:
-            typed = ingest_feed(raw, LINE_FEEDS[kind], source_col=None, line_col="value")[0]
-            return typed.withColumnRenamed("offset", "seq") if kind != "behavior" else typed
-        if kind == "access":
-            return raw.withColumnRenamed("value", "line")
-        return raw
-    schema = spark.read.parquet(path).schema
-    df = stream_files(spark, path, schema)
+    if kind in LINE_FEEDS:
+        typed = ingest_feed(raw, LINE_FEEDS[kind], source_col=None, line_col="value")[0]
+        return typed.withColumnRenamed("offset", "seq") if kind != "behavior" else typed
+    if kind == "access":
+        return raw.withColumnRenamed("value", "line")
     if kind == "users":
-        return changelog.ingest_user_changes(df)[0]
+        return changelog.ingest_user_changes(raw)[0]
     if kind == "trades":
-        return changelog.ingest_trade_changes(df)[0]
-    return df
+        return changelog.ingest_trade_changes(raw)[0]
+    if kind == "user_elements":
+        return changelog.change_elements(raw, changelog.USER_FIELDS)
+    if kind == "trade_elements":
+        return changelog.change_elements(raw, changelog.TRADE_FIELDS)
+    return raw
+
+
+def _source(spark, path, servers, topic, kind):
+    """A streaming input of one kind, from a Parquet folder or file, or from a topic."""
+    from .streaming.io import read_topic, stream_files
+
+    if servers:
+        return _typed(read_topic(spark, servers, topic), kind)
+    df = stream_files(spark, path, spark.read.parquet(path).schema)
+    return df if kind in LINE_FEEDS or kind == "access" else _typed(df, kind)
 
 
 def _stream(args, spark):
     from .plans import orders
     from .sources import changelog
     from .streaming import jobs as sjobs
+    from .streaming import detectors
     from .streaming.click_cap import click_cap_query
-    from .streaming.detectors import consecutive_fails_stream, fail_bursts_stream, repeated_fails_stream
     from .streaming.hot_pages import hot_pages_query
-    from .streaming.io import start, stream_files
+    from .streaming.ingest import ingest_query
+    from .streaming.io import start
     from .streaming.loader import publish_lines
+    from .streaming.order_revisions import order_revisions_query
     from .streaming.order_status import order_status_stream_frame, use_rocksdb
     from .streaming.order_timeouts import order_timeouts_stream
     from .streaming.sql_ranking import hot_items_sql_changes
@@ -79,40 +89,40 @@ def _stream(args, spark):
         topic = args.topic if which == 1 else args.topic2
         return _source(spark, path, args.servers, topic, kind)
 
-    def to_files(frame):
-        return start(frame, ckpt, sink=out, available_now=now)
+    def query(job, *inputs):
+        """Start a job that writes its own outputs, with the thresholds given as parameters."""
+        return job(*inputs, out, ckpt, available_now=now, **_params(job, args.param))
 
-    def raw_changes(fields):
-        schema = spark.read.parquet(args.input).schema
-        return changelog.change_elements(stream_files(spark, args.input, schema), fields)
+    def rows(job, *inputs, partition_by=()):
+        """Write the rows of a job that returns a stream."""
+        return start(job(*inputs, **_params(job, args.param)), ckpt, sink=out, available_now=now, partition_by=partition_by)
 
     starters = {
-        "hot_items": lambda: sjobs.hot_items_query(src("behavior"), out, ckpt, available_now=now),
-        "hot_items_sql": lambda: hot_items_sql_changes(src("behavior"), out, ckpt, available_now=now),
-        "hourly_page_views": lambda: sjobs.hourly_page_views_query(src("behavior"), out, ckpt, available_now=now),
-        "hourly_unique_visitors": lambda: sjobs.hourly_unique_visitors_query(src("behavior"), out, ckpt,
-                                                                             available_now=now),
-        "live_unique_visitors_hashed": lambda: sjobs.live_unique_visitors_query(src("behavior"), out, ckpt,
-                                                                                available_now=now),
-        "hot_pages": lambda: hot_pages_query(src("access"), out, ckpt, available_now=now),
-        "channel_activity": lambda: sjobs.channel_activity_query(src("market"), out, ckpt, available_now=now),
-        "click_cap": lambda: click_cap_query(src("clicks"), out, ckpt, available_now=now),
-        "repeated_login_fails": lambda: to_files(repeated_fails_stream(src("logins"))),
-        "consecutive_login_fails": lambda: to_files(consecutive_fails_stream(src("logins"))),
-        "login_fail_bursts": lambda: to_files(fail_bursts_stream(src("logins"))),
-        "order_status": lambda: to_files(order_status_stream_frame(src("orders"))),
-        "order_timeouts": lambda: to_files(order_timeouts_stream(src("orders"))),
-        "payment_receipt_join": lambda: sjobs.payment_join_query(
-            orders.payments(src("orders")), orders.receipt_rows(src("receipts", 2)), out, ckpt, available_now=now),
-        "payment_reconciliation": lambda: sjobs.reconciliation_query(
-            orders.payments(src("orders")), orders.receipt_rows(src("receipts", 2)), out, ckpt, available_now=now),
-        "registrations_by_city": lambda: sjobs.registrations_query(src("users"), out, ckpt, available_now=now),
-        "running_gmv": lambda: sjobs.running_gmv_query(src("trades"), out, ckpt, available_now=now),
-        "gmv_ten_seconds": lambda: sjobs.gmv_ten_seconds_query(src("trades"), out, ckpt, available_now=now),
-        "user_table_merge": lambda: sjobs.table_merge_query(raw_changes(changelog.USER_FIELDS), changelog.USER_FIELDS,
-                                                            out, ckpt, available_now=now),
-        "trade_table_merge": lambda: sjobs.table_merge_query(raw_changes(changelog.TRADE_FIELDS),
-                                                             changelog.TRADE_FIELDS, out, ckpt, available_now=now),
+        "hot_items": lambda: query(sjobs.hot_items_query, src("behavior")),
+        "hot_items_sql": lambda: query(hot_items_sql_changes, src("behavior")),
+        "hourly_page_views": lambda: query(sjobs.hourly_page_views_query, src("behavior")),
+        "hourly_unique_visitors": lambda: query(sjobs.hourly_unique_visitors_query, src("behavior")),
+        "live_unique_visitors_hashed": lambda: query(sjobs.live_unique_visitors_query, src("behavior")),
+        "hot_pages": lambda: query(hot_pages_query, src("access")),
+        "channel_activity": lambda: query(sjobs.channel_activity_query, src("market")),
+        "click_cap": lambda: query(click_cap_query, src("clicks")),
+        "repeated_login_fails": lambda: rows(detectors.repeated_fails_stream, src("logins")),
+        "consecutive_login_fails": lambda: rows(detectors.consecutive_fails_stream, src("logins")),
+        "login_fail_bursts": lambda: rows(detectors.fail_bursts_stream, src("logins")),
+        "login_fail_ip_bursts": lambda: rows(detectors.address_bursts_stream, src("logins")),
+        "order_status": lambda: rows(order_status_stream_frame, src("orders"), partition_by=["status"]),
+        "order_status_revisions": lambda: query(order_revisions_query, src("orders")),
+        "order_timeouts": lambda: rows(order_timeouts_stream, src("orders"), partition_by=["status"]),
+        "payment_receipt_join": lambda: query(sjobs.payment_join_query, orders.payments(src("orders")),
+                                              orders.receipt_rows(src("receipts", 2))),
+        "payment_reconciliation": lambda: query(sjobs.reconciliation_query, orders.payments(src("orders")),
+                                                orders.receipt_rows(src("receipts", 2))),
+        "registrations_by_city": lambda: query(sjobs.registrations_query, src("users")),
+        "running_gmv": lambda: query(sjobs.running_gmv_query, src("trades")),
+        "gmv_ten_seconds": lambda: query(sjobs.gmv_ten_seconds_query, src("trades")),
+        "user_table_merge": lambda: query(sjobs.table_merge_query, src("user_elements"), changelog.USER_FIELDS),
+        "trade_table_merge": lambda: query(sjobs.table_merge_query, src("trade_elements"), changelog.TRADE_FIELDS),
+        "ingest": lambda: query(ingest_query, src("raw")),
         "load_log_topic": lambda: publish_lines(spark, args.input, ckpt, sink=out, servers=args.servers,
                                                 available_now=now),
     }
@@ -120,7 +130,7 @@ def _stream(args, spark):
         sys.exit(f"no streaming form for {args.job}; available: {sorted([*starters, 'metrics_feed'])}")
     use_rocksdb(spark)
     if args.job == "metrics_feed":
-        queries = sjobs.metrics_feed_queries(src("users"), src("trades", 2), out, ckpt, available_now=now)
+        queries = query(sjobs.metrics_feed_queries, src("users"), src("trades", 2))
     else:
         queries = [starters[args.job]()]
     for q in queries:
@@ -146,6 +156,7 @@ def main(argv=None) -> None:
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--available-now", action="store_true")
+    stream.add_argument("--param", action="append", help="threshold of the job, such as delay='5 seconds' or n=10")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(jobs())))
@@ -153,7 +164,7 @@ def main(argv=None) -> None:
     spark = build_session("marketpulse")
     if args.command == "run":
         func = jobs()[args.job]
-        func(spark, args.input, **_params(func, args.param)).write.mode("overwrite").parquet(args.output)
+        func(spark, args.input, **_params(func, args.param)).write.parquet(args.output)
     else:
         _stream(args, spark)
 

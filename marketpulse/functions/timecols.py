@@ -58,12 +58,6 @@ def day_at(ts, tz: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def floor_to(ts, step: str) -> Column:
-    """Start of the epoch-aligned step holding ``ts``."""
-    s = duration_micros(step)
-    return from_micros(F.floor(micros(ts) / F.lit(s)) * F.lit(s))
-
-
 def utc_wallclock(ts) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from . import ingest, marketing, metrics, orders, pages, security, traffic, trending
+from . import history, ingest, marketing, metrics, orders, pages, security, traffic, trending
 
-MODULES = (trending, ingest, traffic, pages, marketing, security, orders, metrics)
+MODULES = (trending, history, ingest, traffic, pages, marketing, security, orders, metrics)
 
 
 def _thresholds_optional(func) -> bool:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.rows import rows_where
+from ..session import staged
 from ..sources import changelog
 from ..sources.access_log import access_parts, access_reason, access_time, ingest_access_log
 from ..sources.lines import FEEDS, feed_reason, ingest_feed, split_fields, typed_fields
 from ..sources.tables import read_table
 
+QUARANTINE_COLUMNS = ["origin", "feed", "offset", "value", "reason"]
+
 
 def _feed_job(feed: str):
     def job(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
@@ -58,36 +64,79 @@ def trade_changes_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.trade_change_rows(read_table(spark, data_dir, "trade_binlog"))[0]
 
 
-def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: input rows, accepted and rejected, as judged by the ingest validators.
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Log lines of all feeds, ``source, offset, line``, with the ``reason`` of the rejected ones.
 
-    Each table is scanned once: the feed's validator is chosen per line by a
-    CASE over ``source``, then counted with one partial aggregation.
+    The feed's validator is chosen per line by a CASE over ``source``, so one scan judges them all.
     """
-    lines = read_table(spark, data_dir, "log_lines").select("source", split_fields(F.col("line")).alias("_parts"))
+    split = lines.select("source", "offset", "line", split_fields(F.col("line")).alias("_parts"))
     reason = F.lit("unknown source")
     for name, spec in FEEDS.items():
         typed = F.struct(*typed_fields(spec, F.col("_parts")))
         why = feed_reason(spec, F.col("_parts"), {c: typed[c] for c in spec.columns})
         reason = F.when(F.col("source") == F.lit(name), why).otherwise(reason)
-    log_counts = lines.select(F.col("source").alias("feed"), reason.alias("reason"))
-
-    access = read_table(spark, data_dir, "access_log").select(access_parts(F.col("line")).alias("_p"))
-    access = access.select("_p", access_time(F.col("_p")).alias("ts"))
-    access_counts = access.select(F.lit("access").alias("feed"), access_reason(F.col("_p"), F.col("ts")).alias("reason"))
-
+    return split.select("source", "offset", "line", reason.alias("reason"))
+
+
+def judged_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line and message of the ingest jobs: ``origin, feed, offset, value, reason`` (null when accepted)."""
+    columns = ["feed", "offset", "value", "reason"]
+    lines = judged_lines(read_table(spark, data_dir, "log_lines")).select(
+        F.col("source").alias("feed"), "offset", F.col("line").alias("value"), "reason")
+    access = read_table(spark, data_dir, "access_log").select("offset", "line", access_parts(F.col("line")).alias("_p"))
+    access = access.select("offset", "line", "_p", access_time(F.col("_p")).alias("ts")).select(
+        F.lit("access").alias("feed"), "offset", F.col("line").alias("value"),
+        access_reason(F.col("_p"), F.col("ts")).alias("reason"))
     users = changelog.parse_user_changes(read_table(spark, data_dir, "user_binlog"))
-    user_counts = users.select(F.lit("user_change").alias("feed"), "reason")
     trades = changelog.parse_trade_changes(read_table(spark, data_dir, "trade_binlog"))
-    trade_counts = trades.select(F.lit("trade_change").alias("feed"), "reason")
+    parts = {"log_lines": lines, "access_log": access,
+             "user_binlog": users.withColumn("feed", F.lit("user_change")).select(*columns),
+             "trade_binlog": trades.withColumn("feed", F.lit("trade_change")).select(*columns)}
+    return reduce(DataFrame.unionByName, [d.select(F.lit(name).alias("origin"), *columns) for name, d in parts.items()])
+
 
-    every = log_counts.unionByName(access_counts).unionByName(user_counts).unionByName(trade_counts)
-    return every.groupBy("feed").agg(
+def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: input rows, accepted and rejected, as judged by the ingest validators."""
+    return judged_inputs(spark, data_dir).groupBy("feed").agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
     ).withColumn("rejected", F.col("total") - F.col("accepted"))
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every rejected line or message, unchanged: ``origin, feed, offset, value, reason``.
+
+    The rejects are written to the table ``store``, by default a new one in the scratch folder,
+    and returned from there.  ``streaming.ingest`` adds the rejects of a stream in the same form.
+    """
+    judged = judged_inputs(spark, data_dir)
+    rejected = rows_where(judged, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
+    if store is None:
+        return staged(rejected, "quarantine")
+    rejected.write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
+def mend_line(line: Column) -> Column:
+    """A feed line without its known formatting faults.
+
+    Carriage returns at the end go, semicolons become commas where the line has no comma, and
+    fields lose the spaces around them.
+    """
+    text = F.regexp_replace(line, "\\r+\\z", "")
+    text = F.when(text.contains(","), text).otherwise(F.translate(text, ";", ","))
+    return F.array_join(F.transform(F.split(text, ",", -1), lambda field: F.trim(field)), ",")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed lines, mended and judged again: ``offset, feed, mended, recovered``."""
+    judged = judged_lines(read_table(spark, data_dir, "log_lines"))
+    rejected = rows_where(judged, F.col("reason").isNotNull(), ["source", "offset", "line"])
+    again = judged_lines(rejected.withColumn("line", mend_line(F.coalesce("line", F.lit("")))))
+    return again.select("offset", F.col("source").alias("feed"), F.col("line").alias("mended"),
+                        F.col("reason").isNull().alias("recovered"))
+
+
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL over the tables registered as views.
 

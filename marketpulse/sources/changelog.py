@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import DATE_TIME_YMD, MINUS_INTEGER, first_failure, strict_decimal, strict_int, strict_long
-from ..functions.timecols import parse_at_offset
+from ..functions.timecols import millis_ts, parse_at_offset
 from ..operators.rows import rows_where
 from .lines import split_parsed
 
@@ -136,10 +136,17 @@ def trade_change_rows(messages: DataFrame, value_col: str = "value") -> tuple[Da
     return good, bad_messages.unionByName(bad)
 
 
-def change_elements(messages: DataFrame, names: tuple[str, ...], value_col: str = "value") -> DataFrame:
-    """``offset, pos, dml_type, *names`` (text) for every object element of well-formed messages."""
-    env = rows_where(envelope(messages, names, value_col), F.col("_why").isNull(), ["offset", "_env"])
-    elems = env.select("offset", F.col("_env.type").alias("dml_type"),
+def message_millis(value_col: str = "value") -> Column:
+    """The ``es`` of a message, epoch milliseconds, as a timestamp; null unless it is an integer number."""
+    es = F.try_variant_get(F.try_parse_json(F.col(value_col)), "$.es", "variant")
+    return millis_ts(F.when(F.schema_of_variant(es) == "BIGINT", F.try_variant_get(es, "$", "bigint")))
+
+
+def change_elements(messages: DataFrame, names: tuple[str, ...], value_col: str = "value",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """``offset, *keep, pos, dml_type, *names`` (text) for every object element of well-formed messages."""
+    env = rows_where(envelope(messages, names, value_col), F.col("_why").isNull(), ["offset", *keep, "_env"])
+    elems = env.select("offset", *keep, F.col("_env.type").alias("dml_type"),
                        F.posexplode(F.col("_env.data")).alias("pos", "_f"))
-    return elems.where(F.col("_f").isNotNull()).select("offset", F.col("pos").cast("int").alias("pos"), "dml_type",
+    return elems.where(F.col("_f").isNotNull()).select("offset", *keep, F.col("pos").cast("int").alias("pos"), "dml_type",
                         *[F.col("_f")[n].alias(n) for n in names])

@@ -44,9 +44,14 @@ FEEDS = {
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """A text log, one ``value`` row per line, as a table or a stream."""
-    reader = spark.readStream if stream else spark.read
-    return reader.text(path)
+    """A text log, one ``value`` row per line, as a table or a stream.
+
+    A table's lines get an ``offset``, unique and rising along every file.  A stream's lines get
+    theirs per micro-batch, where ``streaming.ingest`` takes them.
+    """
+    if stream:
+        return spark.readStream.text(path)
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("offset"), "value")
 
 
 def _typed(kind: str, text: Column) -> Column:

@@ -19,9 +19,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..plans.security import FAIL
 
@@ -41,6 +41,10 @@ BURSTS_OUT = StructType([
     StructField("last_fail_ts", TimestampType()), StructField("fail_count", IntegerType()),
     StructField("msg", StringType())])
 
+ADDRESS_OUT = StructType([
+    StructField("ip", StringType()), StructField("first_fail_ts", TimestampType()),
+    StructField("last_fail_ts", TimestampType()), StructField("fail_count", LongType()), StructField("users", LongType())])
+
 
 def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
@@ -51,11 +55,19 @@ def _ts(ms: int):
 
 
 def _events(rows) -> pd.DataFrame:
+    """Time, arrival order and whether the login failed."""
     frame = pd.concat(list(rows))
     return pd.DataFrame({"ts_ms": [_ms(t) for t in frame["ts"]], "seq": frame["seq"].astype("int64"),
                          "fail": (frame["event_type"] == FAIL).astype("int64")})
 
 
+def _failing_users(rows) -> pd.DataFrame:
+    """Time, arrival order and user of failed logins."""
+    frame = pd.concat(list(rows))
+    return pd.DataFrame({"ts_ms": [_ms(t) for t in frame["ts"]], "seq": frame["seq"].astype("int64"),
+                         "user": frame["user_id"].astype("int64")})
+
+
 class RepeatedFailsProcessor(StatefulProcessor):
     """Arrival order: warn when a failure follows a failure less than ``within_ms`` later (signed)."""
 
@@ -85,6 +97,8 @@ class RepeatedFailsProcessor(StatefulProcessor):
 class _OrderedProcessor(StatefulProcessor):
     """Buffers a key's rows until the watermark passes them, then replays them in (ts, seq) order."""
 
+    events = staticmethod(_events)
+
     def __init__(self, within_ms: int = 2_000):
         self.within_ms = within_ms
 
@@ -94,7 +108,7 @@ class _OrderedProcessor(StatefulProcessor):
         self.memo = handle.getValueState("memo", self.memo_schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = _events(rows)
+        events = self.events(rows)
         self.buffer.appendList([tuple(int(v) for v in r) for r in events.itertuples(index=False)])
         for t in sorted(set(events["ts_ms"])):
             self.handle.registerTimer(int(t))
@@ -106,7 +120,7 @@ class _OrderedProcessor(StatefulProcessor):
         ready = sorted(r for r in held if r[0] < wm)
         rest = [r for r in held if r[0] >= wm]
         memo = self.memo.get() if self.memo.exists() else None
-        out, memo = self.replay(int(key[0]), ready, memo, wm)
+        out, memo = self.replay(key[0], ready, memo, wm)
         if rest:
             self.buffer.put(rest)
         else:
@@ -191,3 +205,41 @@ def fail_bursts_stream(events: DataFrame, within_ms: int = 2_000, delay: str = "
         outputMode="Append", timeMode="EventTime")
 
 
+class AddressBurstsProcessor(_OrderedProcessor):
+    """Event-time order: failures of one address within ``within_ms`` of the first, naming several users."""
+
+    events = staticmethod(_failing_users)
+    memo_schema = StructType([*BURST.fields, StructField("users", ArrayType(LongType()))])
+
+    def __init__(self, within_ms: int = 2_000, min_users: int = 2):
+        super().__init__(within_ms)
+        self.min_users = min_users
+
+    def _emit(self, out, ip, burst):
+        if len(burst[3]) >= self.min_users:
+            out.append({"ip": ip, "first_fail_ts": _ts(burst[0]), "last_fail_ts": _ts(burst[1]),
+                        "fail_count": burst[2], "users": len(burst[3])})
+
+    def replay(self, ip, ready, memo, wm):
+        out, burst = [], memo
+        for ts_ms, _seq, user in ready:
+            if burst is not None and ts_ms <= burst[0] + self.within_ms:
+                burst = (burst[0], ts_ms, burst[2] + 1, sorted({*burst[3], user}))
+                continue
+            if burst is not None:
+                self._emit(out, ip, burst)
+            burst = (ts_ms, ts_ms, 1, [user])
+            self.handle.registerTimer(ts_ms + self.within_ms + 1)
+        if burst is not None and burst[0] + self.within_ms < wm:
+            self._emit(out, ip, burst)
+            burst = None
+        return out, burst
+
+
+def address_bursts_stream(events: DataFrame, within_ms: int = 2_000, delay: str = "3 seconds",
+                          min_users: int = 2) -> DataFrame:
+    """Bursts of failed logins per source address, as ``plans.security.address_bursts`` finds them."""
+    fails = events.where(F.col("event_type") == FAIL).select("ip", "user_id", "seq", "event_type", "ts")
+    return fails.withWatermark("ts", delay).groupBy("ip").transformWithStateInPandas(
+        statefulProcessor=AddressBurstsProcessor(within_ms, min_users), outputStructType=ADDRESS_OUT,
+        outputMode="Append", timeMode="EventTime")

@@ -44,7 +44,7 @@ def hot_pages_query(lines: DataFrame, folder: str, checkpoint: str, n: int = 3,
         spark = batch.sparkSession
         parsed = ingest_access_log(batch)[0].withColumn("_ts_us", micros(F.col("ts")))
         prior = None
-        if marks.exists() and batch_id > 0:
+        if marks.exists(spark) and batch_id > 0:
             row = marks.read(spark, before=batch_id).first()
             prior = None if row is None else row["max_us"]
         d = running_max_before(parsed, "_ts_us", ["offset"], number_bucket("offset", OFFSET_BUCKET), out="_prior_us")
@@ -55,7 +55,7 @@ def hot_pages_query(lines: DataFrame, folder: str, checkpoint: str, n: int = 3,
         rows.where(F.col("_first") > F.col("_last")).select("offset", "client", "user_id", "ts", "method", "url") \
             .write.mode("overwrite").parquet(f"{folder}/late/batch={batch_id}")
         added = window_end_range_counts(rows.select("url", "_first", "_last"), slide, ["url"], "_first", "_last")
-        if counts.exists() and batch_id > 0:
+        if counts.exists(spark) and batch_id > 0:
             stored = counts.read(spark, before=batch_id)
             merged = added.join(stored.withColumnRenamed("cnt", "_old"), ["window_end", "url"], "left") \
                 .select("window_end", "url", (F.col("cnt") + F.coalesce(F.col("_old"), F.lit(0))).alias("cnt"))

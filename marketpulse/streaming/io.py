@@ -1,6 +1,6 @@
 """Stream sources and sinks.
 
-* ``read_topic`` reads string values of a Kafka topic from the earliest offset.
+* ``read_topic`` reads string values of a Kafka topic from the earliest offset, each with a unique position.
 * ``read_parquet_stream`` reads new Parquet files of a folder as they appear.
 * ``KeyedTable`` is a keyed table kept current by ``foreachBatch``: each
   micro-batch writes its rows under ``batch=<id>`` (overwriting that folder
@@ -20,12 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# More partitions than a topic has.
+PARTITIONS = 1 << 16
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """``offset, value`` strings of a Kafka topic; needs the Kafka connector on the classpath."""
+    """``offset, partition, value`` strings of a Kafka topic; needs the Kafka connector on the classpath.
+
+    ``offset`` counts over all partitions: the record's own offset times ``PARTITIONS`` plus its
+    partition.  It is unique in the topic and rises along every partition.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
-    return raw.select(F.col("offset"), F.col("value").cast("string").alias("value"))
+    return topic_rows(raw)
+
+
+def topic_rows(records: DataFrame) -> DataFrame:
+    """``offset, partition, value`` of Kafka records (``partition, offset, value``), as ``read_topic`` gives them."""
+    position = F.col("offset") * F.lit(PARTITIONS) + F.col("partition")
+    return records.select(position.alias("offset"), "partition", F.col("value").cast("string").alias("value"))
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def pane_window_query(rows: DataFrame, keys: Sequence[str], sink: str, state: st
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = None
-        if marks.exists() and batch_id > 0:
+        if marks.exists(spark) and batch_id > 0:
             row = marks.read(spark, before=batch_id).first()
             prior = None if row is None else row["max_us"]
         wm_prev = None if prior is None else prior - delay_us

@@ -5,6 +5,7 @@ from marketpulse.plans import ingest
 from marketpulse.sources import changelog
 from marketpulse.sources.access_log import ingest_access_log, only_pages
 from marketpulse.sources.lines import ingest_feed
+from marketpulse.sources.tables import read_table
 from tests.conftest import assert_same_as_sql
 
 CASES = [
@@ -125,3 +126,24 @@ def test_change_log_rows_must_be_objects(spark):
     assert [r.offset for r in good.collect()] == [0]
     assert sorted(r.offset for r in bad.collect()) == [1, 2, 3, 4]
     assert sorted((r.offset, r.pos, r.id) for r in changelog.user_change_rows(messages)[0].collect()) == [(0, 0, "1"), (1, 1, "2")]
+
+
+def test_quarantine_holds_every_reject_once(spark, odd_dir):
+    held = ingest.ingest_quarantine(spark, odd_dir)
+    counts = {r["feed"]: r["n"] for r in held.groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()}
+    summary = {r.feed: r.rejected for r in ingest.ingest_rejects_summary(spark, odd_dir).collect()}
+    assert counts == {k: v for k, v in summary.items() if v}
+    assert held.where("reason IS NULL").count() == 0
+    raw = read_table(spark, odd_dir, "log_lines").select("offset", F.col("line").alias("value"))
+    assert held.where("origin = 'log_lines'").select("offset", "value").exceptAll(raw).count() == 0
+
+
+@pytest.mark.parametrize("line,mended,recovered", [
+    ("1;2;3;pv;1709511227\r\r", "1,2,3,pv,1709511227", True), (" 1 ,2, 3,pv,1709511227", "1,2,3,pv,1709511227", True),
+    ("1,2,3,pv;9,1709511227x", "1,2,3,pv;9,1709511227x", False), ("\r", "", False), (None, "", False)])
+def test_replay_mends_known_faults_only(spark, tmp_path, line, mended, recovered):
+    # Made-up lines with the formatting faults that a replay repairs.
+    rows = [(1, "behavior", line), (2, "behavior", "1,2,3,pv,1709511227"), (3, "nowhere", "1,2,3,pv,1709511227")]
+    spark.createDataFrame(rows, "offset long, source string, line string").write.parquet(str(tmp_path / "log_lines.parquet"))
+    got = {r.offset: (r.mended, r.recovered) for r in ingest.quarantine_replay(spark, str(tmp_path)).collect()}
+    assert got == {1: (mended, recovered), 3: ("1,2,3,pv,1709511227", False)}
