@@ -3,7 +3,8 @@
 Equal shingle sets are merged first.  Every independent tree then branches the
 distinct sets by selected minwise shingles: sets that agree share a node, and nodes
 with many sets branch again.  Small nodes are compared exhaustively on short
-sketches, and every link is confirmed on the full sets.  Two sets of similarity s
+sketches, and every link is confirmed on the full sets.  Sets that still crowd a node at
+the last level, as those of one template do, branch once more on their rarest shingles.  Two sets of similarity s
 meet in the first level of a tree with probability s, so at 0.8 eight trees miss
 about three pairs in a million there.
 """
@@ -11,12 +12,14 @@ about three pairs in a million there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.llm.arrays import SLICE_SCHEMA, in_slices, summed
 from marketpulse.llm.blocks import read_table, saved
 from marketpulse.llm.links import components
 from marketpulse.llm.words import mix, split_words, text_slices
@@ -24,6 +27,9 @@ from marketpulse.llm.words import mix, split_words, text_slices
 TREES = 8
 LEVELS = 3
 NODE_SETS = 64
+#: Nodes by rare shingles that a set of a crowded node enters, and the bits of the table that counts shingles for them.
+RARE_BRANCHES = 32
+COUNT_BITS = 20
 SKETCH = 128
 #: Sketches of pairs at the limit fall this far below it about once in 3,000 pairs.
 _SLACK = 0.12
@@ -77,33 +83,72 @@ def _signatures(size: int):
                         paths[:, tree, level] = node
             sketch = (mix(minima) & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)),
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)),
                  pa.array([s.tobytes() for s in sketch], pa.binary()),
                  pa.array(paths.view(np.int64).reshape(len(n), -1).tolist(), pa.list_(pa.int64()))],
-                ["id", "n", "k1", "k2", "sketch", "paths"])
+                ["id", "row", "n", "k1", "k2", "sketch", "paths"])
     return sign
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """Nodes of at most NODE_SETS + 1 sets: node, part, members (id and sketch)."""
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``node, part, id`` of nodes with several sets; crowded ones are dealt into parts that all hold the first set."""
+    sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.min("id").alias("head")).where("sets > 1")
+    sizes = saved(sizes.withColumn("parts", F.when(F.col("sets") > NODE_SETS, F.ceil(2 * F.col("sets") / NODE_SETS)).otherwise(1).cast("int")))
+    dealt = rows.join(sizes.select("node", "parts"), "node").select(
+        "node", F.pmod(F.xxhash64("id", "node"), "parts").cast("int").alias("part"), "id")
+    heads = sizes.where("parts > 1").select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("head").alias("id"))
+    return dealt.union(heads).distinct()
+
+
+def _rare_nodes(crowded: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Nodes by rare shingles, for the sets of ``crowded`` (id).
+
+    With its shingles ordered from the rarest on, a set shares one of its first
+    ``n - percent * n + 1`` with every set that is alike.  Texts that follow one template agree in
+    nearly all branches, but hardly in these.  Each set enters the nodes of the RARE_BRANCHES of
+    them that come first in a random order, or of all if it has no more.
+    """
+    texts = docs.join(crowded, "id", "left_semi").select("id", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in text_slices(batches, 1):
+            hashes, _ = shingle_sets(batch.column(1), size)
+            np.add.at(total, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+        yield from in_slices(total, 16)
+
+    counts = docs.sparkSession.sparkContext.broadcast(summed(texts.mapInArrow(count, SLICE_SCHEMA), np.int64, (1 << COUNT_BITS,)))
+
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1):
+            hashes, starts = shingle_sets(batch.column(1), size)
+            often = counts.value[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            ids, nodes = [], []
+            for id_, first, end in zip(batch.column(0).to_pylist(), starts, starts[1:]):
+                n = end - first
+                order = np.lexsort((hashes[first:end], often[first:end]))[:n + 1 + -percent * n // 100]
+                shared = hashes[first:end][order][often[first:end][order] > 1]
+                nodes.append(np.sort(mix(shared ^ _SEEDS[0]))[:RARE_BRANCHES])
+                ids += [id_] * len(nodes[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes).view(np.int64)), pa.array(ids, pa.int64())], ["node", "id"])
+
+    return texts.mapInArrow(branch, "node long, id long")
+
+
+def _nodes(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Nodes of at most NODE_SETS + 1 sets: members (id and sketch)."""
     trees = F.array(*[F.struct(*[F.get("paths", F.lit(t * LEVELS + k)).alias(f"p{k}") for k in range(LEVELS)]) for t in range(TREES)])
-    open_sets = sets.select("id", "sketch", F.inline(trees))
-    small = []
+    open_sets, found = sets.select("id", F.inline(trees)), []
     for level in range(LEVELS):
-        node = f"p{level}"
-        crowded = saved(open_sets.groupBy(node).count().where(F.col("count") > NODE_SETS).select(node))
-        small.append(open_sets.join(crowded, node, "left_anti").select(F.col(node).alias("node"), F.lit(0).alias("part"), "id", "sketch"))
-        open_sets = open_sets.join(crowded, node, "left_semi")
-    # Sets that still agree are alike: deal them into parts that all hold the node's first set.
-    node = F.col(f"p{LEVELS - 1}").alias("node")
-    sizes = open_sets.groupBy(node).agg(F.min_by(F.struct("id", "sketch"), "id").alias("head"),
-                                        F.ceil(2 * F.count("*") / NODE_SETS).cast("int").alias("parts"))
-    dealt = open_sets.select(node, "id", "sketch").join(sizes.select("node", "parts"), "node").select(
-        "node", F.pmod(F.xxhash64("id", "node"), "parts").cast("int").alias("part"), "id", "sketch")
-    heads = sizes.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "head.id", "head.sketch")
-    rows = dealt.union(heads)
-    for part in small:
-        rows = rows.union(part)
+        node = F.col(f"p{level}").alias("node")
+        sizes = saved(open_sets.groupBy(node).count().where("count > 1"))
+        shared = open_sets.join(sizes, F.col(f"p{level}") == F.col("node"))
+        found.append(shared.where(F.col("count") <= NODE_SETS).select("node", F.lit(0).alias("part"), "id"))
+        open_sets = saved(shared.where(F.col("count") > NODE_SETS).drop("node", "count"))
+    if not open_sets.isEmpty():
+        found.append(_dealt(open_sets.select(F.col(f"p{LEVELS - 1}").alias("node"), "id")))
+        found.append(_dealt(_rare_nodes(open_sets.select("id").distinct(), docs, size, percent)))
+    rows = reduce(DataFrame.union, found).join(sets.select("id", "sketch"), "id")
     return (rows.groupBy("node", "part").agg(F.collect_set(F.struct("id", "sketch")).alias("members"))
             .where(F.size("members") > 1).select("members"))
 
@@ -174,11 +219,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     without words are linked with nothing.  Ids must be integers.  Rows that share an id
     are linked through their texts only; a row with a null id and no partner has a null component.
     """
-    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = saved(picked.mapInArrow(_signatures(size), "id long, n long, k1 long, k2 long, sketch binary, paths array<long>"))
+    groups = _grouped_rows(docs, id_col, text_col, size, percent)
+    return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")
+
+
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """``id, row, n, component_id`` of every row; ``row`` is a hash of its text."""
+    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("row"))
+    signed = saved(picked.mapInArrow(_signatures(size), "id long, row long, n long, k1 long, k2 long, sketch binary, paths array<long>"))
     distinct = saved(signed.where("n > 0 AND id IS NOT NULL").groupBy("n", "k1", "k2").agg(
         F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")))
-    nodes = saved(_nodes(distinct).select(F.monotonically_increasing_id().alias("node"), "members"))
+    nodes = saved(_nodes(distinct, picked, size, percent).select(F.monotonically_increasing_id().alias("node"), "members"))
     least = percent / 100 - _SLACK
     links = groups = None
     for turn in ("nearest", "spanning", "all"):
@@ -200,17 +251,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         groups = components(links)
     heads = distinct.join(groups.select(F.col("a").alias("id"), "b"), "id", "left").select(
         "n", "k1", "k2", F.coalesce("b", "id").alias("component_id"))
-    placed = signed.select("id", "n", "k1", "k2").join(heads, ["n", "k1", "k2"], "left")
-    return placed.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    placed = signed.select("id", "row", "n", "k1", "k2").join(heads, ["n", "k1", "k2"], "left")
+    return placed.select("id", "row", "n", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                          percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.  Rows with a null id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, size, percent)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(gone, id_col, "left_anti").dropDuplicates([id_col])
-    return known.select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Rows with a null id stay, and so do different texts under one id unless they are copies of others.
+    """
+    groups = _grouped_rows(docs, id_col, text_col, size, percent)
+    gone = groups.where("id <> component_id").select(F.col("id").alias("__id"), F.col("row").alias("__row")).distinct()
+    row = F.xxhash64(docs[text_col])
+    kept = docs.join(gone, (docs[id_col].cast("long") == F.col("__id")) & (row == F.col("__row")), "left_anti")
+    known = kept.where(F.col(id_col).isNotNull()).withColumn("__row", F.xxhash64(text_col)).dropDuplicates([id_col, "__row"])
+    return known.select(docs.columns).union(kept.where(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
