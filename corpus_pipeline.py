@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpulse.llm import benchmark_leaks, line_dedup, near_duplicates, packing, quality_rules
 from marketpulse.llm.blocks import read_table
 from marketpulse.session import scratch_path
 
+LEAST_KEPT, FULL_LENGTH = 0.2, "__full_length"
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -15,8 +17,14 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that many documents share out of all but one of them."""
-    return line_dedup.drop_common_lines(docs).select(docs.columns)
+    """Take lines that many documents share out of all but one of them.
+
+    A document that keeps less than a fifth of its text repeated others nearly whole; what is left
+    of it can no longer be told to be a copy, so it goes.
+    """
+    kept = line_dedup.drop_common_lines(docs.withColumn(FULL_LENGTH, F.length("text")))
+    shortened = (F.col("n_dropped") > 0) & (F.length(F.trim("text")) < F.lit(LEAST_KEPT) * F.col(FULL_LENGTH))
+    return kept.where(~F.coalesce(shortened, F.lit(False))).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
