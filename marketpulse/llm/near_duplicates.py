@@ -11,7 +11,7 @@ about three pairs in a million there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.arrays import SLICE_SCHEMA, in_slices, summed
+from marketpulse.llm.bit_filter import Filter
 from marketpulse.llm.blocks import read_table, saved
 from marketpulse.llm.links import components
 from marketpulse.llm.words import mix, split_words, text_slices
@@ -90,6 +91,17 @@ def _signatures(size: int):
     return sign
 
 
+def _with_texts(ids: DataFrame, docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``work`` over the ``id, text`` batches of the documents in ``ids``, and of few others, without moving any text."""
+    wanted = Filter(ids.select(F.xxhash64("id").alias("hash")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(b.select(["id", "text"]).filter(pa.array(wanted.has(b.column(2).to_numpy().view(np.uint64)))) for b in batches)
+
+    return docs.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, schema)
+
+
 def _dealt(rows: DataFrame) -> DataFrame:
     """``node, part, id`` of nodes with several sets; crowded ones are dealt into parts that all hold the first set."""
     sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.min("id").alias("head")).where("sets > 1")
@@ -108,8 +120,6 @@ def _rare_nodes(crowded: DataFrame, docs: DataFrame, size: int, percent: int) ->
     nearly all branches, but hardly in these.  Each set enters the nodes of the RARE_BRANCHES of
     them that come first in a random order, or of all if it has no more.
     """
-    texts = docs.join(crowded, "id", "left_semi").select("id", "text")
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in text_slices(batches, 1):
@@ -117,7 +127,7 @@ def _rare_nodes(crowded: DataFrame, docs: DataFrame, size: int, percent: int) ->
             np.add.at(total, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         yield from in_slices(total, 16)
 
-    counts = docs.sparkSession.sparkContext.broadcast(summed(texts.mapInArrow(count, SLICE_SCHEMA), np.int64, (1 << COUNT_BITS,)))
+    counts = docs.sparkSession.sparkContext.broadcast(summed(_with_texts(crowded, docs, count, SLICE_SCHEMA), np.int64, (1 << COUNT_BITS,)))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
@@ -132,7 +142,7 @@ def _rare_nodes(crowded: DataFrame, docs: DataFrame, size: int, percent: int) ->
                 ids += [id_] * len(nodes[-1])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes).view(np.int64)), pa.array(ids, pa.int64())], ["node", "id"])
 
-    return texts.mapInArrow(branch, "node long, id long")
+    return _with_texts(crowded, docs, branch, "node long, id long").join(crowded, "id", "left_semi").select("node", "id")
 
 
 def _nodes(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -205,7 +215,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = docs.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, found binary")
+    found = _with_texts(wanted, docs, sets, "id long, found binary")
     first, second = found.select(F.col("id").alias("a"), F.col("found").alias("x")), found.select(F.col("id").alias("b"), F.col("found").alias("y"))
     return pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.llm.bit_filter import Filter
 from marketpulse.llm.blocks import read_table
 from marketpulse.llm.words import hash_strings, mix, text_slices
 from marketpulse.operators.ranking import top_n
@@ -35,8 +36,6 @@ BORDERS, BORDER, SPACE = r"[.,;:!?\x0A-\x0D]", "\x0b", r"[\x20\x09]+"
 LONGEST = 5
 #: First words of one wave are at most this many times as frequent as its rarest.
 WAVE = 16
-#: Bits of the filters that tell tasks what to count: 4 MB each.
-FILTER_BITS = 25
 HELD_WORDS = 1 << 20
 PHRASES = "phrase bigint, words array<bigint>, n bigint, before_low bigint, before_high bigint, after_low bigint, after_high bigint"
 
@@ -98,24 +97,6 @@ def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids.view(np.int64))], ["lang", "word", "n", "id"])
 
 
-class Filter:
-    """A fixed-size set of hashes: ``in`` may be wrong for absent ones, never for present ones."""
-
-    def __init__(self, hashes: DataFrame):
-        cell = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - FILTER_BITS)
-        rows = hashes.groupBy(F.shiftright(cell, 15).alias("part")).agg(
-            F.bitmap_construct_agg(cell.bitwiseAND(F.lit(32767))).alias("bits")).collect()
-        bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-        for row in rows:
-            bits[row.part] = np.frombuffer(row.bits, np.uint8)
-        self.empty = not rows
-        self.bits = hashes.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        cell = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        return (self.bits.value[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0
-
-
 def _encoder(frequent: Callable[[np.ndarray], np.ndarray]):
     """Arrow function: the texts of a slice and language as one row of word ids and codes, rare words as borders."""
     def run(batches):
