@@ -146,7 +146,7 @@ def _rare_nodes(crowded: DataFrame, docs: DataFrame, size: int, percent: int) ->
 
 
 def _nodes(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Nodes of at most NODE_SETS + 1 sets: members (id and sketch)."""
+    """``node, part, id``: the nodes of at most NODE_SETS + 1 sets that hold more than one."""
     trees = F.array(*[F.struct(*[F.get("paths", F.lit(t * LEVELS + k)).alias(f"p{k}") for k in range(LEVELS)]) for t in range(TREES)])
     open_sets, found = sets.select("id", F.inline(trees)), []
     for level in range(LEVELS):
@@ -158,9 +158,7 @@ def _nodes(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFra
     if not open_sets.isEmpty():
         found.append(_dealt(open_sets.select(F.col(f"p{LEVELS - 1}").alias("node"), "id")))
         found.append(_dealt(_rare_nodes(open_sets.select("id").distinct(), docs, size, percent)))
-    rows = reduce(DataFrame.union, found).join(sets.select("id", "sketch"), "id")
-    return (rows.groupBy("node", "part").agg(F.collect_set(F.struct("id", "sketch")).alias("members"))
-            .where(F.size("members") > 1).select("members"))
+    return reduce(DataFrame.union, found)
 
 
 def _candidates(nodes: DataFrame, least: float, spanning: bool) -> DataFrame:
@@ -239,18 +237,19 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
     signed = saved(picked.mapInArrow(_signatures(size), "id long, row long, n long, k1 long, k2 long, sketch binary, paths array<long>"))
     distinct = saved(signed.where("n > 0 AND id IS NOT NULL").groupBy("n", "k1", "k2").agg(
         F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")))
-    nodes = saved(_nodes(distinct, picked, size, percent).select(F.monotonically_increasing_id().alias("node"), "members"))
+    nodes = saved(_nodes(distinct, picked, size, percent))
     least = percent / 100 - _SLACK
     links = groups = None
     for turn in ("nearest", "spanning", "all"):
-        members = nodes.select("node", F.inline("members"))
+        members = nodes.withColumn("group", F.col("id"))
         if groups is not None:
-            members = members.join(groups.select(F.col("a").alias("id"), F.col("b").alias("group")), "id", "left")
-        else:
-            members = members.withColumn("group", F.lit(None).cast("long"))
-        listed = members.groupBy("node").agg(
-            F.collect_list(F.struct("id", "sketch", F.coalesce("group", "id").alias("group"))).alias("members"),
-            F.count_distinct(F.coalesce("group", "id")).alias("apart")).where("apart > 1").select("members")
+            members = nodes.join(groups.select(F.col("a").alias("id"), F.col("b").alias("group")), "id", "left").withColumn(
+                "group", F.coalesce("group", "id"))
+        # Only nodes whose sets are not yet in one group are worth comparing, and only there sketches are needed.
+        apart = members.groupBy("node", "part").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+        members = saved(members.join(apart.select("node", "part"), ["node", "part"]))
+        listed = members.join(distinct.select("id", "sketch"), "id").groupBy("node", "part").agg(
+            F.collect_list(F.struct("id", "sketch", "group")).alias("members")).select("members")
         pairs = _candidates(listed, least, turn != "all")
         if turn == "nearest":
             ends = pairs.select("alike", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
