@@ -95,13 +95,14 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                     if 10 <= sum(c.isdigit() for c in found) <= 15:
                         spans.append((start, start + len(found), "phone"))
         elif anchor == "account":
-            if (m := _ACCOUNT.match(text, end)) and m.start(1) >= done["account"]:
+            if end >= done["account"] and (m := _ACCOUNT.match(text, end)):
                 done["account"] = m.end(1)
                 spans.append((m.start(1), m.end(1), "account"))
         elif anchor == "secret":
-            if (m := _SECRET.match(text, end)) and m.start(1) >= done["secret"] and any(c.isdigit() for c in m[1]):
+            if end >= done["secret"] and (m := _SECRET.match(text, end)):
                 done["secret"] = m.end(1)
-                spans.append((m.start(1), m.end(1), "secret"))
+                if any(c.isdigit() for c in m[1]):
+                    spans.append((m.start(1), m.end(1), "secret"))
         elif anchor == "scheme":
             if (m := _LOGIN.match(text, end)) and end >= done["login"]:
                 done["login"] = m.end()
