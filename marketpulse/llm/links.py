@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.blocks import saved
 
+LINKS_PER_TASK = 200_000
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -24,15 +26,18 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(links)
+    # The number of links never grows, so a few tasks do where there are few links.
+    tasks = 1 + state[0] // LINKS_PER_TASK
+    links = links.coalesce(tasks)
     while True:
         around = _both_ways(links)
         least = around.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("c"), F.least("a", "m").alias("m"))
         larger = (around.join(least, F.col("a") == F.col("c")).where("b > a")
                   .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        larger = saved(larger)
+        larger = saved(larger.coalesce(tasks))
         least = larger.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("c"), "m")
         smaller = larger.join(least, F.col("a") == F.col("c")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = saved(smaller.union(least.select(F.col("c").alias("a"), F.col("m").alias("b"))).distinct())
+        links = saved(smaller.union(least.select(F.col("c").alias("a"), F.col("m").alias("b"))).distinct().coalesce(tasks))
         before, state = state, _state(links)
         if state == before:
             return links
