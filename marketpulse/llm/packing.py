@@ -14,9 +14,11 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from marketpulse.llm.blocks import block_count, read_table
 from marketpulse.llm.words import text_slices
 
 BLOCK_BYTES = 8 << 20
+CHUNKS_AT_ONCE = 4096
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "source string, ids array<int>")
@@ -41,10 +44,16 @@ _MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)]
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> Tokenizer:
+def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer, and how many bytes each id stands for if it works on bytes and never joins certain neighbours."""
     tok = Tokenizer.from_file(path)
-    tok.encode_special_tokens = True
-    return tok
+    split, vocabulary = tok.pre_tokenizer, tok.get_vocab()
+    if not (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tok.normalizer is None
+            and vocabulary.keys() >= set(ByteLevel.alphabet())):
+        return tok, None
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return tok, widths
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -63,30 +72,63 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.diff(np.searchsorted(at, ends))
 
 
-def token_ids(texts: pa.Array, tok: Tokenizer) -> Iterator[np.ndarray]:
-    """The ids of each text, without special tokens.
+def _encoded(texts: list[str], tok: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and how many each has."""
+    found = [e.ids for e in tok.encode_batch_fast(texts, add_special_tokens=False)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes
+
+
+def _encoded_chunks(chunks: pa.LargeStringArray, tok: Tokenizer, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All ids, and for each chunk where its own begin and how many they are.
+
+    Chunks that begin with a space and do not end with white space are encoded as one
+    running text, which is cheaper than one call each; the bytes of the ids tell where
+    each chunk ends.
+    """
+    ends = np.frombuffer(chunks.buffers()[1], np.int64)[chunks.offset:chunks.offset + len(chunks) + 1]
+    data = np.frombuffer(chunks.buffers()[2], np.uint8) if len(chunks) else np.zeros(0, np.uint8)
+    full = np.diff(ends) > 0
+    joined = full.copy()
+    joined[full] = (data[ends[:-1][full]] == 0x20) & ~_SPACE_ENDS[data[ends[1:][full] - 1]]
+    sizes, parts = np.zeros(len(chunks), np.int64), []
+    order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+    run = chunks.filter(pa.array(joined))
+    for at in range(0, len(run), CHUNKS_AT_ONCE):
+        words = run[at:at + CHUNKS_AT_ONCE].to_pylist()
+        ids, _ = _encoded(["".join(words)], tok)
+        borders = np.cumsum([len(word.encode()) for word in words])
+        parts.append(ids)
+        sizes[order[at:at + len(words)]] = np.diff(np.searchsorted(np.cumsum(widths[ids]), borders, "right"), prepend=0)
+    rest = chunks.filter(pa.array(~joined))
+    for at in range(0, len(rest), CHUNKS_AT_ONCE):
+        ids, own = _encoded(rest[at:at + CHUNKS_AT_ONCE].to_pylist(), tok)
+        parts.append(ids)
+        sizes[order[len(run) + at:len(run) + at + len(own)]] = own
+    starts = np.zeros(len(chunks), np.int64)
+    starts[order] = np.cumsum(sizes[order]) - sizes[order]
+    return np.concatenate([np.zeros(0, "<u4"), *parts]), starts, sizes
+
+
+def token_ids(texts: pa.Array, tok: Tokenizer, widths: np.ndarray | None) -> Iterator[np.ndarray]:
+    """The ids of each text as the tokenizer gives them without adding special tokens.
 
     A byte-level tokenizer never joins a character with white space after it, nor a word
     with a mark after it, so each distinct chunk between such places is encoded once.
-    Other tokenizers encode whole texts.
+    Texts that spell out a special token, and texts for other tokenizers, are encoded whole.
     """
-    split = tok.pre_tokenizer
-    if not (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tok.normalizer is None):
-        for text in texts:
-            yield np.array(tok.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
-        return
-    chunks, counts = _chunks(texts)
+    whole = np.full(len(texts), widths is None)
+    for token in tok.get_added_tokens_decoder().values():
+        whole |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
+    chunks, counts = _chunks(pc.if_else(pa.array(whole), "", texts))
     coded = chunks.dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(), coded.dictionary
-    ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-    for at in range(0, len(distinct), 4096):
-        found = [e.ids for e in tok.encode_batch_fast(distinct[at:at + 4096].to_pylist(), add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter((i for x in found for i in x), "<u4", int(sizes[-1].sum())))
-    ids, sizes = np.concatenate(ids), np.concatenate(sizes)
-    starts = np.cumsum(sizes) - sizes
+    codes = coded.indices.to_numpy()
+    ids, starts, sizes = _encoded_chunks(coded.dictionary, tok, widths)
     first = 0
-    for n in counts:
+    for i, n in enumerate(counts):
+        if whole[i]:
+            yield _encoded([texts[i].as_py()], tok)[0]
+            continue
         own = codes[first:first + n]
         size = sizes[own]
         yield ids[np.arange(size.sum()) + np.repeat(starts[own] - np.cumsum(size) + size, size)]
@@ -97,14 +139,14 @@ def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dic
                  size: int, quantum: int | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, window, offset) of every piece.
 
-    The source with the most credit is served at least ``quantum`` tokens (a fourth of
-    a window), so that many small sources do not cut documents into crumbs; what it
-    takes too much is owed in the next windows.
+    The source with the most credit is served next, at least ``quantum`` tokens (a 64th of
+    a window), so that small sources do not cut documents into crumbs; what it takes too
+    much is owed in the next windows.  No source is ever further than that from its part.
 
     ``queues`` hold [document, length] in order.  A source whose queue is empty
     leaves its part of the window to the source with the largest open credit.
     """
-    quantum = quantum or max(size // 4, 1)
+    quantum = quantum or max(size // 64, 1)
     credit = {s: credit.get(s, 0.0) for s in queues}
     taken = {s: 0 for s in queues}  # tokens already used of the first document in the queue
     window, offset = 0, 0
@@ -161,7 +203,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
         texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         end = np.array([end_id], "<u4")
         ids = [np.concatenate([x, end]) for batch in text_slices(texts.select(["text"]).to_batches(), 0)
-               for x in token_ids(batch.column(0).fill_null(""), _tokenizer(tokenizer))]
+               for x in token_ids(batch.column(0).fill_null(""), *_tokenizer(tokenizer))]
         texts = texts.drop_columns(["text"])
         names, doc_ids = texts["source"].to_pylist(), texts["doc_id"].to_pylist()
         queues: dict[str, deque] = {}

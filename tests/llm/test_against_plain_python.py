@@ -79,7 +79,6 @@ def test_packing_is_a_round_trip(spark, folder, texts):
     from tokenizers import Tokenizer
 
     tok = Tokenizer.from_file(packing.tokenizer_path())
-    tok.encode_special_tokens = True
     pieces = packing.pack_documents(line_dedup.read_table(spark, folder, "documents"), packing.tokenizer_path()).collect()
     by_doc, by_window = defaultdict(list), defaultdict(list)
     for p in pieces:
