@@ -11,37 +11,57 @@ window.  Documents then look up their own segments, block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.blocks import block_count, read_table, saved
 from marketpulse.llm.words import mix, text_slices
 
-GRAM = 24
+GRAM = 24  # three 8-byte words
 BLOCK_BYTES = 8 << 20
+#: Text hashed at once.  The arrays take about 75 bytes for each of its bytes.
+PIECE_BYTES = 512 << 10
 _BASE = 0x5851F42D4C957F2D
-_VALUES = np.random.Generator(np.random.PCG64(31)).integers(1, 2**63, 256, dtype=np.uint64)
+_VALUES, _WORDS = np.split(np.random.Generator(np.random.PCG64(31)).integers(1, 2**63, 260, dtype=np.uint64) | np.uint64(1), [256])
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base, and of its inverse, from 0 to ``size``."""
+    bases = np.repeat(np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64), size + 1, axis=1)
+    bases[:, 0] = 1
+    return tuple(np.cumprod(bases, axis=1, dtype=np.uint64))
 
 
 class Rolling:
     """Hashes of any byte ranges of one array."""
 
     def __init__(self, data: np.ndarray):
-        with np.errstate(over="ignore"):
-            up = np.full(len(data) + 1, _BASE, np.uint64)
-            down = np.full(len(data) + 1, pow(_BASE, -1, 2**64), np.uint64)
-            up[0] = down[0] = 1
-            self.down = np.cumprod(down, dtype=np.uint64)
-            self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * np.cumprod(up, dtype=np.uint64)[:-1], dtype=np.uint64)])
+        up, self.down = _powers(max(-(-len(data) // PIECE_BYTES), 1) * PIECE_BYTES)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUES[data] * up[:len(data)], dtype=np.uint64, out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
             return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    words = np.empty(len(data) - 7, np.uint64)
+    for k in range(min(8, len(words))):
+        words[k::8] = np.frombuffer(data[k:], "<u8", (len(data) - k) // 8)
+    hashes = words[:-16] * _WORDS[0] + words[8:-8] * _WORDS[1] + words[16:] * _WORDS[2]
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= _WORDS[3]
+    return hashes
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in one array, and where each begins."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")
@@ -52,6 +72,24 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
+def pieces(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """The texts in portions of bounded size: bytes, begins, the text each belongs to, and the place in ``data``.
+
+    A long text is cut so that every window of ``length`` bytes lies within one portion.
+    """
+    n = np.maximum(-(-(np.diff(starts) - length + 1) // PIECE_BYTES), 1)
+    row = np.repeat(np.arange(len(n)), n)
+    part = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    begin = starts[row] + part * PIECE_BYTES
+    end = np.minimum(begin + PIECE_BYTES + length - 1, starts[row + 1])
+    long = n[row] > 1
+    apart = (np.diff(begin // PIECE_BYTES) != 0) | long[1:] | long[:-1]
+    cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(row)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield data[begin[a]:end[b - 1]], np.append(begin[a:b], end[b - 1]) - begin[a], row[a:b], int(begin[a])
+
+
 def window_starts(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Begin and text of every window of ``length`` bytes that lies within one text."""
     n = np.maximum(np.diff(starts) - length + 1, 0)
@@ -60,25 +98,25 @@ def window_starts(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def segments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, begin, end, anchor and content hash of every run of windows with the same anchor."""
-    at, owner = window_starts(starts, length)
-    if not len(at):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    rolling = Rolling(data)
-    place = np.arange(len(data) - GRAM + 1)
-    least = rolling.of(place, place + GRAM)
+    """Text, begin, end and anchor of every run of windows with the same anchor."""
+    if len(data) < length:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    least = gram_hashes(data)
     span, grams = 1, length - GRAM + 1
     while span < grams:  # least[i] covers the grams i .. i + span - 1
         step = min(span, grams - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    anchors = least[at]
-    first = np.ones(len(at), bool)
-    first[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-    begin = at[first]
-    last = np.append(np.flatnonzero(first)[1:], len(at)) - 1
-    end = at[last] + length
-    return owner[first], begin, end, anchors[first].view(np.int64), rolling.of(begin, end).view(np.int64)
+    last = starts[:-1] + np.maximum(np.diff(starts) - length + 1, 0)  # where the windows of each text end
+    first = np.ones(len(least) + 1, bool)
+    first[1:-1] = least[1:] != least[:-1]
+    for borders in (starts, last):
+        first[borders[borders < len(first)]] = True
+    places = np.flatnonzero(first)
+    begin, end = places[:-1], places[1:] + length - 1
+    owner = np.searchsorted(starts, begin, "right") - 1
+    use = begin < last[owner]
+    return owner[use], begin[use], end[use], least[begin[use]].view(np.int64)
 
 
 def _first_documents(length: int):
@@ -118,37 +156,38 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            owner, _, _, anchor, _ = segments(*flat_bytes(batch.column(1)), length)
-            ids, block = (batch.column(k).to_numpy()[owner] for k in (0, 2))
-            order = np.lexsort((ids, block, anchor))
-            ids, block, anchor = ids[order], block[order], anchor[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])
-            last = np.append(new[1:], True) if len(new) else new
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[new], block[new], ids[new], ids[last])],
-                                             ["a", "block", "low", "high"])
-
-    # One exchange by anchor serves both the search for shared anchors and their blocks.
-    held = rows.select("d", "text", "block").mapInArrow(anchors, "a long, block int, low long, high long").repartition("a")
-    shared = held.groupBy("a").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("block").alias("blocks"))
-    wanted = saved(shared.where("low < high").select("a", F.explode("blocks").alias("block")))
+            for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
+                owner, _, _, anchor = segments(data, starts, length)
+                order = np.argsort(anchor, kind="stable")
+                anchor, holder = anchor[order], row[owner[order]]
+                new = np.ones(len(order), bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (holder[1:] != holder[:-1])
+                ids, block = (pa.array(batch.column(k).to_numpy()[holder[new]]) for k in (0, 2))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), block, ids], ["a", "block", "d"])
+
+    held, same = rows.select("d", "text", "block").mapInArrow(anchors, "a long, block int, d long"), Window.partitionBy("a")
+    wanted = saved(held.select("a", "block", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"))
+                   .where("low < high").select("a", "block"))
 
     def pick(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        common, out = np.unique(wanted["a"].to_numpy()), []
-        for batch in text_slices(texts.select(["d", "text"]).to_batches(), 1):
-            data, starts = flat_bytes(batch.column(1))
-            owner, begin, end, anchor, content = segments(data, starts, length)
-            use = np.isin(anchor, common)
-            order = np.lexsort((batch.column(0).to_numpy()[owner], content))
-            order = order[use[order]]
-            new = np.ones(len(order), bool)
-            new[1:] = content[order][1:] != content[order][:-1]
-            chosen = order[new]  # each content once, with its smallest document
-            raw = data.tobytes()
-            out.append(pa.table({"s": content[chosen], "a": anchor[chosen], "d": batch.column(0).to_numpy()[owner[chosen]],
-                                 "bytes": pa.array([raw[b:e] for b, e in zip(begin[chosen], end[chosen])], pa.binary())}))
-        return pa.concat_tables(out) if out else pa.table({"s": pa.array([], pa.int64()), "a": pa.array([], pa.int64()),
-                                                           "d": pa.array([], pa.int64()), "bytes": pa.array([], pa.binary())})
+        common = np.unique(wanted["a"].to_numpy())
+        out = [pa.table({"s": pa.array([], pa.int64()), "a": pa.array([], pa.int64()), "d": pa.array([], pa.int64()),
+                         "bytes": pa.array([], pa.binary())})]
+        for batch in text_slices(texts.select(["d", "text"]).to_batches() if len(common) else [], 1):
+            ids = batch.column(0).to_numpy()
+            for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
+                owner, begin, end, anchor = segments(data, starts, length)
+                use = common[np.minimum(np.searchsorted(common, anchor), len(common) - 1)] == anchor
+                d, begin, end, anchor = ids[row[owner[use]]], begin[use], end[use], anchor[use]
+                content = Rolling(data).of(begin, end).view(np.int64)
+                order = np.lexsort((d, content))
+                new = np.ones(len(order), bool)
+                new[1:] = content[order][1:] != content[order][:-1]
+                chosen = order[new]  # each content once, with its smallest document
+                raw = data.tobytes()
+                out.append(pa.table({"s": content[chosen], "a": anchor[chosen], "d": d[chosen], "bytes": pa.array(
+                    [raw[b:e] for b, e in zip(begin[chosen].tolist(), end[chosen].tolist())], pa.binary())}))
+        return pa.concat_tables(out)
 
     found = (rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(pick, "s long, a long, d long, bytes binary")
              .groupBy("s", "a").agg(F.min("d").alias("d"), F.first("bytes").alias("bytes")))
@@ -157,26 +196,41 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            owner, _, _, _, content = segments(*flat_bytes(batch.column(1)), length)
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[owner]), pa.array(content)], ["block", "s"])
+            for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
+                owner, begin, end, _ = segments(data, starts, length)
+                content = Rolling(data).of(begin, end).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[owner]]), pa.array(content)], ["block", "s"])
 
-    asked = rows.select("block", "text").mapInArrow(own, "block int, s long").distinct().join(first, "s").select("block", "s", "places", "docs")
+    asked = rows.select("block", "text").mapInArrow(own, "block int, s long").join(first, "s").select("block", "s", "places", "docs")
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
-        runs = {s: (np.array(p), np.array(d)) for s, p, d in zip(*(known[c].to_pylist() for c in ("s", "places", "docs")))}
+        known = known.combine_chunks()
+        keys, at = np.unique(known["s"].to_numpy(), return_index=True)
+        lists = known.select(["places", "docs"]).take(pa.array(at)).combine_chunks()
+        sizes = pc.list_value_length(lists["places"]).to_numpy().astype(np.int64)
+        places, firsts = (pc.list_flatten(lists[c]).to_numpy() for c in ("places", "docs"))
+        offsets = np.cumsum(sizes) - sizes
         out = []
         for batch in text_slices(texts.select(["d", "text"]).to_batches(), 1):
             data, starts = flat_bytes(batch.column(1))
             ids = batch.column(0).to_numpy()
-            change = np.zeros(len(data) + 1, np.int64)
-            for i, begin, end, _, content in zip(*(x.tolist() for x in segments(data, starts, length))):
-                if content in runs:
-                    places, firsts = runs[content]
-                    ends = np.append(places[1:], end - begin - length + 1)
-                    hit = firsts < ids[i]
-                    np.add.at(change, begin + places[hit], 1)
-                    np.add.at(change, begin + ends[hit] + length - 1, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            change = np.zeros(len(data) + 1, np.int32)
+            for part, borders, row, place in pieces(data, starts, length) if len(keys) else ():
+                owner, begin, end, _ = segments(part, borders, length)
+                content = Rolling(part).of(begin, end).view(np.int64)
+                found = np.minimum(np.searchsorted(keys, content), len(keys) - 1)
+                hit = np.flatnonzero(keys[found] == content)
+                size = sizes[found[hit]]
+                run = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)  # numbers the runs of each segment
+                each, at = np.repeat(hit, size), run + np.repeat(offsets[found[hit]], size)
+                start = begin[each] + places[at]
+                stop = np.append(start[1:], 0)[:len(start)] + length - 1
+                final = run == np.repeat(size, size) - 1
+                stop[final] = end[each][final]
+                gone = firsts[at] < ids[row[owner[each]]]
+                change[place:place + len(part) + 1] += (np.bincount(start[gone], minlength=len(part) + 1)
+                                                        - np.bincount(stop[gone], minlength=len(part) + 1)).astype(np.int32)
+            gone = np.cumsum(change, dtype=np.int32)[:-1] > 0
             edge = gone.copy()
             edge[1:] &= ~gone[:-1]
             inner = starts[:-1][np.diff(starts) > 0]

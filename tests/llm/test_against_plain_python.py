@@ -178,7 +178,7 @@ def test_repeated_passages(spark, folder, texts):
 def test_chunked_token_ids_equal_those_of_whole_texts():
     # Made-up text with the white space, marks and letters that a chunk may start or end with.
     texts = pa.array(["", " ", "a  b \n\n c　 d", "x\x1c y \x85q", "it's é's ×. ÷ …. don't!' 1.5,é, à la.  <|endoftext|> he'll\t\tgo "])
-    tok = packing._tokenizer(packing.tokenizer_path())
+    tok, widths = packing._tokenizer(packing.tokenizer_path())
     for part in (texts, texts[2:], texts[:0]):
         whole = [tok.encode(t, add_special_tokens=False).ids for t in part.to_pylist()]
-        assert [x.tolist() for x in packing.token_ids(part, tok)] == whole
+        assert [x.tolist() for x in packing.token_ids(part, tok, widths)] == whole
