@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.blocks import block_count, read_table, saved
+from marketpulse.llm.blocks import block_count, read_table
 from marketpulse.llm.words import mix, text_slices
 
-GRAM = 24  # three 8-byte words
+GRAM = 16  # two 8-byte words
 BLOCK_BYTES = 8 << 20
 #: Text hashed at once.  The arrays take about 75 bytes for each of its bytes.
 PIECE_BYTES = 512 << 10
@@ -56,9 +56,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     words = np.empty(len(data) - 7, np.uint64)
     for k in range(min(8, len(words))):
         words[k::8] = np.frombuffer(data[k:], "<u8", (len(data) - k) // 8)
-    hashes = words[:-16] * _WORDS[0] + words[8:-8] * _WORDS[1] + words[16:] * _WORDS[2]
+    hashes = words[:-8] * _WORDS[0] + words[8:] * _WORDS[1]
     hashes ^= hashes >> np.uint64(31)
-    hashes *= _WORDS[3]
+    hashes *= _WORDS[2]
     return hashes
 
 
@@ -119,26 +119,39 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
     return owner[use], begin[use], end[use], least[begin[use]].view(np.int64)
 
 
+def each_once(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of every distinct key, in order of the keys, and its least ``low`` and greatest ``high``."""
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    at = np.flatnonzero(new)
+    return order[at], np.minimum.reduceat(low[order], at) if len(at) else low, np.maximum.reduceat(high[order], at) if len(at) else high
+
+
 def _first_documents(length: int):
-    """For each segment of a shard: window numbers where the first document changes, and those documents."""
+    """For each segment of a block that an earlier document shortens: window numbers where the first document changes, and those documents."""
 
     def find(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        column = rows["bytes"]
-        data, starts = flat_bytes(pa.concat_arrays(column.chunks) if column.num_chunks != 1 else column.chunk(0))
+        content, low, high = (rows[c].to_numpy() for c in ("s", "low", "high"))
+        chosen, low, _ = each_once(content, low, high)
+        data, starts = flat_bytes(pa.concat_arrays(rows["bytes"].take(pa.array(chosen)).chunks))
         at, owner = window_starts(starts, length)
         hashes = Rolling(data).of(at, at + length)
         order = np.argsort(hashes, kind="stable")
         new = np.ones(len(order), bool)
         new[1:] = hashes[order][1:] != hashes[order][:-1]
-        least = np.minimum.reduceat(rows["d"].to_numpy()[owner][order], np.flatnonzero(new))
+        least = np.minimum.reduceat(low[owner][order], np.flatnonzero(new))
         first = np.empty(len(order), np.int64)
         first[order] = least[np.cumsum(new) - 1]
         change = np.ones(len(at), bool)
         change[1:] = (first[1:] != first[:-1]) | (owner[1:] != owner[:-1])
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[change], minlength=len(rows)))]).astype(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[change], minlength=len(chosen)))]).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in ((at - starts[:-1][owner])[change], first[change])]
-        return pa.table({"s": rows["s"], "places": lists[0], "docs": lists[1]})
+        earliest = np.minimum.reduceat(first[change], offsets[:-1])
+        own = np.searchsorted(content[chosen], content)
+        shorter = np.flatnonzero(earliest[own] < high)
+        lists = [x.take(pa.array(own[shorter])) for x in lists]
+        return pa.table({"block": rows["block"].take(pa.array(shorter)), "s": content[shorter], "places": lists[0], "docs": lists[1]})
     return find
 
 
@@ -166,13 +179,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), block, ids], ["a", "block", "d"])
 
     held, same = rows.select("d", "text", "block").mapInArrow(anchors, "a long, block int, d long"), Window.partitionBy("a")
-    wanted = saved(held.select("a", "block", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"))
-                   .where("low < high").select("a", "block"))
+    wanted = (held.select("a", "block", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"))
+              .where("low < high").select("a", "block"))
 
     def pick(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         common = np.unique(wanted["a"].to_numpy())
-        out = [pa.table({"s": pa.array([], pa.int64()), "a": pa.array([], pa.int64()), "d": pa.array([], pa.int64()),
-                         "bytes": pa.array([], pa.binary())})]
+        out = [pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())],
+                        ["s", "shard", "low", "high", "bytes"])]
         for batch in text_slices(texts.select(["d", "text"]).to_batches() if len(common) else [], 1):
             ids = batch.column(0).to_numpy()
             for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
@@ -180,28 +193,20 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 use = common[np.minimum(np.searchsorted(common, anchor), len(common) - 1)] == anchor
                 d, begin, end, anchor = ids[row[owner[use]]], begin[use], end[use], anchor[use]
                 content = Rolling(data).of(begin, end).view(np.int64)
-                order = np.lexsort((d, content))
-                new = np.ones(len(order), bool)
-                new[1:] = content[order][1:] != content[order][:-1]
-                chosen = order[new]  # each content once, with its smallest document
+                chosen, low, high = each_once(content, d, d)
                 raw = data.tobytes()
-                out.append(pa.table({"s": content[chosen], "a": anchor[chosen], "d": d[chosen], "bytes": pa.array(
+                out.append(pa.table({"s": content[chosen], "shard": anchor[chosen] % (4 * blocks), "low": low, "high": high, "bytes": pa.array(
                     [raw[b:e] for b, e in zip(begin[chosen].tolist(), end[chosen].tolist())], pa.binary())}))
-        return pa.concat_tables(out)
-
-    found = (rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(pick, "s long, a long, d long, bytes binary")
-             .groupBy("s", "a").agg(F.min("d").alias("d"), F.first("bytes").alias("bytes")))
-    first = saved(found.withColumn("shard", F.pmod("a", F.lit(4 * blocks))).groupBy("shard").applyInArrow(
-        _first_documents(length), "s long, places array<long>, docs array<long>"))
-
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1):
-            for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
-                owner, begin, end, _ = segments(data, starts, length)
-                content = Rolling(data).of(begin, end).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[owner]]), pa.array(content)], ["block", "s"])
-
-    asked = rows.select("block", "text").mapInArrow(own, "block int, s long").join(first, "s").select("block", "s", "places", "docs")
+        found = pa.concat_tables(out)
+        chosen, low, high = each_once(*(found[c].to_numpy() for c in ("s", "low", "high")))
+        found = found.take(pa.array(chosen))
+        return pa.table({"s": found["s"], "shard": found["shard"], "low": low, "high": high, "bytes": found["bytes"],
+                         "block": pa.repeat(texts["block"][0], len(found))})
+
+    # Both searches by block read one exchange of the texts, so they stay in one query.
+    asked = (rows.groupBy("block").cogroup(wanted.groupBy("block"))
+             .applyInArrow(pick, "s long, shard long, low long, high long, bytes binary, block int")
+             .groupBy("shard").applyInArrow(_first_documents(length), "block int, s long, places array<long>, docs array<long>"))
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.combine_chunks()
