@@ -2,10 +2,11 @@
 
 Every window of ``length`` bytes belongs to the smallest hash among its short grams,
 so equal windows share that anchor wherever they stand.  Runs of windows with one
-anchor are segments.  Only anchors that several documents hold matter; their
-distinct segments meet in shards, where windows are sorted like the suffixes of a
-suffix array cut at ``length`` bytes, and equal neighbours give the first document of each
-window.  Documents then look up their own segments, block by block.
+anchor are segments.  Only anchors that several documents hold matter.  If all segments
+of one are alike, its smallest document is the first to hold them.  Otherwise the distinct
+segments meet in shards, where windows are sorted like the suffixes of a suffix array cut
+at ``length`` bytes, and equal neighbours give the first document of each window.
+Documents then look up their own segments, block by block.
 """
 
 from __future__ import annotations
@@ -170,17 +171,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
             for data, starts, row, _ in pieces(*flat_bytes(batch.column(1)), length):
-                owner, _, _, anchor = segments(data, starts, length)
-                order = np.argsort(anchor, kind="stable")
-                anchor, holder = anchor[order], row[owner[order]]
+                owner, begin, end, anchor = segments(data, starts, length)
+                content = Rolling(data).of(begin, end).view(np.int64)
+                order = np.lexsort((content, anchor))
+                anchor, content, holder = anchor[order], content[order], row[owner[order]]
                 new = np.ones(len(order), bool)
-                new[1:] = (anchor[1:] != anchor[:-1]) | (holder[1:] != holder[:-1])
+                new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]) | (holder[1:] != holder[:-1])
                 ids, block = (pa.array(batch.column(k).to_numpy()[holder[new]]) for k in (0, 2))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), block, ids], ["a", "block", "d"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), pa.array(content[new]), block, ids], ["a", "s", "block", "d"])
 
-    held, same = rows.select("d", "text", "block").mapInArrow(anchors, "a long, block int, d long"), Window.partitionBy("a")
-    wanted = (held.select("a", "block", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"))
-              .where("low < high").select("a", "block"))
+    held, same = rows.select("d", "text", "block").mapInArrow(anchors, "a long, s long, block int, d long"), Window.partitionBy("a")
+    shared = held.select("a", "s", "block", "d", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"),
+                         (F.min("s").over(same) == F.max("s").over(same)).alias("alike")).where("low < high")
+    # Where all segments of an anchor are alike, the first document of their windows is known without their bytes.
+    direct = shared.where("alike AND low < d").select("block", "s", F.array(F.lit(0).cast("long")).alias("places"), F.array("low").alias("docs"))
+    wanted = shared.where("NOT alike").select("a", "block")
 
     def pick(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         common = np.unique(wanted["a"].to_numpy())
@@ -206,7 +211,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Both searches by block read one exchange of the texts, so they stay in one query.
     asked = (rows.groupBy("block").cogroup(wanted.groupBy("block"))
              .applyInArrow(pick, "s long, shard long, low long, high long, bytes binary, block int")
-             .groupBy("shard").applyInArrow(_first_documents(length), "block int, s long, places array<long>, docs array<long>"))
+             .groupBy("shard").applyInArrow(_first_documents(length), "block int, s long, places array<long>, docs array<long>")
+             .unionByName(direct))
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.combine_chunks()
