@@ -28,6 +28,8 @@ BLOCK_BYTES = 8 << 20
 #: Text hashed at once.  The arrays take about 75 bytes for each of its bytes.
 PIECE_BYTES = 512 << 10
 _BASE = 0x5851F42D4C957F2D
+#: Anchors keep 48 bits, which travel in less room; two grams with one anchor only cost a comparison.
+_ANCHOR_BITS = np.uint64(2**48 - 1)
 _VALUES, _WORDS = np.split(np.random.Generator(np.random.PCG64(31)).integers(1, 2**63, 260, dtype=np.uint64) | np.uint64(1), [256])
 
 
@@ -117,7 +119,7 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
     begin, end = places[:-1], places[1:] + length - 1
     owner = np.searchsorted(starts, begin, "right") - 1
     use = begin < last[owner]
-    return owner[use], begin[use], end[use], least[begin[use]].view(np.int64)
+    return owner[use], begin[use], end[use], (least[begin[use]] & _ANCHOR_BITS).view(np.int64)
 
 
 def each_once(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +135,9 @@ def _first_documents(length: int):
     """For each segment of a block that an earlier document shortens: window numbers where the first document changes, and those documents."""
 
     def find(rows: pa.Table) -> pa.Table:
-        content, low, high = (rows[c].to_numpy() for c in ("s", "low", "high"))
+        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+        data, starts = flat_bytes(pa.concat_arrays(rows["bytes"].chunks))
+        content = Rolling(data).of(starts[:-1], starts[1:]).view(np.int64)
         chosen, low, _ = each_once(content, low, high)
         data, starts = flat_bytes(pa.concat_arrays(rows["bytes"].take(pa.array(chosen)).chunks))
         at, owner = window_starts(starts, length)
@@ -174,14 +178,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 owner, begin, end, anchor = segments(data, starts, length)
                 content = Rolling(data).of(begin, end).view(np.int64)
                 order = np.lexsort((content, anchor))
-                anchor, content, holder = anchor[order], content[order], row[owner[order]]
                 new = np.ones(len(order), bool)
-                new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]) | (holder[1:] != holder[:-1])
-                ids, block = (pa.array(batch.column(k).to_numpy()[holder[new]]) for k in (0, 2))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), pa.array(content[new]), block, ids], ["a", "s", "block", "d"])
+                new[1:] = np.any([np.diff(x[order]) != 0 for x in (anchor, content, owner)], axis=0)
+                kept = np.sort(order[new])  # rows of one document side by side compress better
+                ids, block = (pa.array(batch.column(k).to_numpy()[row[owner[kept]]]) for k in (0, 2))
+                yield pa.RecordBatch.from_arrays([ids, block, pa.array(content[kept]), pa.array(anchor[kept])], ["d", "block", "s", "a"])
 
-    held, same = rows.select("d", "text", "block").mapInArrow(anchors, "a long, s long, block int, d long"), Window.partitionBy("a")
-    shared = held.select("a", "s", "block", "d", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"),
+    held, same = rows.select("d", "text", "block").mapInArrow(anchors, "d long, block int, s long, a long"), Window.partitionBy("a")
+    shared = held.select("d", "block", "s", "a", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"),
                          (F.min("s").over(same) == F.max("s").over(same)).alias("alike")).where("low < high")
     # Where all segments of an anchor are alike, the first document of their windows is known without their bytes.
     direct = shared.where("alike AND low < d").select("block", "s", F.array(F.lit(0).cast("long")).alias("places"), F.array("low").alias("docs"))
@@ -205,12 +209,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         found = pa.concat_tables(out)
         chosen, low, high = each_once(*(found[c].to_numpy() for c in ("s", "low", "high")))
         found = found.take(pa.array(chosen))
-        return pa.table({"s": found["s"], "shard": found["shard"], "low": low, "high": high, "bytes": found["bytes"],
-                         "block": pa.repeat(texts["block"][0], len(found))})
+        return pa.table({"block": pa.repeat(texts["block"][0], len(found)), "low": low, "high": high, "shard": found["shard"],
+                         "bytes": found["bytes"]})
 
     # Both searches by block read one exchange of the texts, so they stay in one query.
     asked = (rows.groupBy("block").cogroup(wanted.groupBy("block"))
-             .applyInArrow(pick, "s long, shard long, low long, high long, bytes binary, block int")
+             .applyInArrow(pick, "block int, low long, high long, shard long, bytes binary")
              .groupBy("shard").applyInArrow(_first_documents(length), "block int, s long, places array<long>, docs array<long>")
              .unionByName(direct))
 
