@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.blocks import read_table
-from marketpulse.llm.words import text_slices
+from marketpulse.llm.words import lower_letters, text_slices
 from marketpulse.operators.ranking import top_n
 from marketpulse.session import staged
 
@@ -39,7 +39,7 @@ HELD_TERMS = 1 << 20
 
 def _count_terms(batch: pa.RecordBatch) -> pa.Table:
     """``lang, source, term, n, docs`` of a batch of ``lang, source, text``."""
-    texts = pc.ascii_lower(batch.column(2).cast(pa.large_string()))
+    texts = lower_letters(batch.column(2))
     terms = pc.split_pattern_regex(texts, NO_TERM)
     rows, flat = pc.list_parent_indices(terms), pc.list_flatten(terms)
     full = pc.not_equal(pc.binary_length(flat), 0)

@@ -55,12 +55,22 @@ class Words:
         return hash_strings(self.distinct)
 
 
+def lower_letters(text: pa.Array) -> pa.Array:
+    """The texts as large strings, with A-Z in lower case and all else as it is.
+
+    ``ascii_lower`` gives wrong text where the first string does not begin its buffer, as in a
+    cast slice.  It therefore gets a copy.
+    """
+    text = text.cast(pa.large_string())
+    return pc.ascii_lower(text.take(pa.array(np.arange(len(text)))))
+
+
 def split_words(text: pa.Array, lower: bool = True) -> Words:
     """Words between ASCII white space; null and blank texts have none."""
     if isinstance(text, pa.ChunkedArray):
         text = text.combine_chunks()
     text = pc.fill_null(text.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(text) if lower else text)
+    lists = pc.ascii_split_whitespace(lower_letters(text) if lower else text)
     flat = lists.flatten()
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     full = pc.not_equal(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
