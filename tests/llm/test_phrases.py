@@ -3,9 +3,12 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketpulse.llm import phrases
+from marketpulse.llm.bit_filter import FILTER_BITS
 
 
 def plain_phrases(rows, places, min_count):
@@ -44,3 +47,16 @@ def test_matches_a_full_count(spark, sf_small, texts, monkeypatch, places, min_c
 @pytest.mark.parametrize("rows", [[], [(None, None)], [("en", " . ")]])
 def test_tables_without_phrases(spark, rows):
     assert phrases.top_phrases(spark.createDataFrame(rows, "lang string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("places", [2000, 2])
+def test_first_words_that_share_a_filter_bit(spark, monkeypatch, places):
+    monkeypatch.setattr(phrases, "WAVE", 2)
+    names = [f"w{i}" for i in range(30_000)]
+    bits = phrases.word_ids(pa.array(["en"] * len(names)), pa.array(names)) >> np.uint64(64 - FILTER_BITS)
+    order = np.argsort(bits, kind="stable")
+    at = np.flatnonzero(np.diff(bits[order]) == 0)[0]
+    rare, common = names[order[at]], names[order[at + 1]]
+    rows = [("en", f"{rare} stone")] * 4 + [("en", f"{common} river")] * 40 + [("en", f"{common} lake")] * 9
+    got = phrases.top_phrases(spark.createDataFrame(rows, "lang string, text string"), places=places, min_count=3).collect()
+    assert sorted(map(tuple, got)) == plain_phrases(rows, places, 3)
