@@ -14,6 +14,9 @@ computed per offset range and carried across ranges through a small table
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +25,13 @@ from ..functions.timecols import day_at, duration_micros, micros
 from ..operators.ordered import number_bucket, running_max_before
 from ..operators.ranking import top_n
 from ..operators.windows import window_end_range_counts, window_ratio
+from ..session import staged
 from ..sources.access_log import only_pages, requests
 from ..sources.tables import read_table
 
 OFFSET_BUCKET = 1 << 22
+ISSUE = pa.schema([("_e", pa.int64()), ("revision", pa.int32()), ("trigger_offset", pa.int64()), ("rank", pa.int32()),
+                   ("url", pa.string()), ("cnt", pa.int64())])
 
 
 def with_watermark(parsed: DataFrame, delay: str = "1 second", order: str = "offset",
@@ -173,50 +179,68 @@ def hot_pages_revisions(spark: SparkSession, data_dir: str, n: int = 3, size: st
     rows = page_rows(spark, data_dir, size, slide, lateness, delay)
     # Windows ending at or before this index had fired when the row arrived.
     fired = F.when(F.col("wm_us").isNull(), F.lit(None)).otherwise(F.floor((F.col("wm_us") + 1_000) / F.lit(slide_us)))
-    rows = rows.withColumn("_fired", fired)
+    rows = staged(rows.select("offset", "url", "_first", "_last", fired.alias("_fired")), "page-requests")
     on_lo = F.when(F.col("_fired").isNull(), F.col("_first")).otherwise(F.greatest(F.col("_first"), F.col("_fired") + 1))
-    on_time = rows.select("url", on_lo.alias("_lo"), F.col("_last").alias("_hi"))
-    base = window_end_range_counts(on_time, slide, ["url"], "_lo", "_hi", count_col="cnt")
+    on_time = rows.select("url", on_lo.alias("_lo"), F.col("_last").alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
 
     late_hi = F.least(F.col("_last"), F.col("_fired"))
     late = rows.where(F.col("_fired").isNotNull() & (F.col("_first") <= late_hi)).select(
         "offset", "url", F.explode(F.sequence(F.col("_first"), late_hi)).alias("_e"))
-    late = late.withColumn("window_end", F.timestamp_micros(F.col("_e") * F.lit(slide_us))).drop("_e")
-    w = Window.partitionBy("window_end", "url").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    late = late.withColumn("_k", F.count(F.lit(1)).over(w))
-    late = late.join(base.withColumnRenamed("cnt", "_base"), ["window_end", "url"], "left")
-    late = late.withColumn("c", F.col("_k") + F.coalesce(F.col("_base"), F.lit(0)))
-
-    entry = "struct<k:bigint,url:string>"
-    first_issue = top_n(base, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    initial = first_issue.groupBy("window_end").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("cnt")).alias("k"), F.col("url")))).alias("_top0"))
-    issues = late.groupBy("window_end").agg(
-        F.array_sort(F.collect_list(F.struct("offset", "url", "c"))).alias("_late"))
-    both = initial.join(issues, "window_end", "full_outer")
-
-    def step(acc, x):
-        kept = F.filter(acc["top"], lambda t: t["url"] != x["url"])
-        new_top = F.slice(F.array_sort(F.concat(kept, F.array(F.struct((-x["c"]).alias("k"), x["url"].alias("url"))))), 1, n)
-        out = F.array_append(acc["out"], F.struct(x["offset"].alias("offset"), new_top.alias("top")))
-        return F.struct(new_top.alias("top"), out.alias("out"))
-
-    empty_top = F.array().cast(f"array<{entry}>")
-    init = F.struct(F.coalesce(F.col("_top0"), empty_top).alias("top"),
-                    F.array().cast(f"array<struct<offset:bigint,top:array<{entry}>>>").alias("out"))
-    late_list = F.coalesce(F.col("_late"), F.array().cast("array<struct<offset:bigint,url:string,c:bigint>>"))
-    folded = both.select("window_end", "_top0", F.aggregate(late_list, init, step)["out"].alias("_out"))
-
-    zero = folded.where(F.col("_top0").isNotNull()).select(
-        "window_end", F.lit(0).alias("revision"), F.lit(None).cast("bigint").alias("trigger_offset"),
-        F.posexplode("_top0").alias("_r", "_t"))
-    later = folded.select("window_end", F.posexplode("_out").alias("_i", "_o")).select(
-        "window_end", (F.col("_i") + 1).alias("revision"), F.col("_o.offset").alias("trigger_offset"),
-        F.posexplode("_o.top").alias("_r", "_t"))
-    out = zero.unionByName(later)
-    return out.select("window_end", F.col("revision").cast("int").alias("revision"), "trigger_offset",
-                      (F.col("_r") + 1).cast("int").alias("rank"), F.col("_t.url").alias("url"),
-                      (-F.col("_t.k")).alias("cnt"))
+    w = Window.partitionBy("url", "_e").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    late = late.withColumn("_k", F.count(F.lit(1)).over(w)).join(
+        _counts_at(on_time, late.select("url", "_e")), ["url", "_e"])
+    updates = late.select("_e", F.lit(True).alias("late"), "offset", "url", (F.col("_k") + F.col("_base")).alias("cnt"))
+
+    base = window_end_range_counts(on_time, slide, ["url"], "_lo", "_hi")
+    first_issue = top_n(base, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n).select(
+        F.floor(micros(F.col("window_end")) / F.lit(slide_us)).alias("_e"), F.lit(False).alias("late"),
+        F.lit(None).cast("bigint").alias("offset"), "url", "cnt")
+    steps = first_issue.unionByName(updates).repartition("_e").sortWithinPartitions(
+        "_e", "late", "offset", F.when(F.col("late"), F.col("cnt")).otherwise(-F.col("cnt")), "url")
+    issues = steps.mapInArrow(_issues(n), "_e bigint, revision int, trigger_offset bigint, rank int, url string, cnt bigint")
+    return issues.select(F.timestamp_micros(F.col("_e") * F.lit(slide_us)).alias("window_end"), "revision", "trigger_offset",
+                         "rank", "url", "cnt")
+
+
+def _counts_at(spans: DataFrame, asked: DataFrame) -> DataFrame:
+    """``url, _e, _base``: how many rows of ``spans`` (``url, _lo, _hi``) hold each asked window end.
+
+    A running sum per URL over the ends where its count changes or is asked for, so the
+    spans are never expanded into their windows.
+    """
+    no = F.lit(False)
+    points = spans.select("url", F.col("_lo").alias("_e"), F.lit(1).alias("_d"), no.alias("_asked")).union(
+        spans.select("url", F.col("_hi") + 1, F.lit(-1), no)).union(asked.select("url", "_e", F.lit(0), F.lit(True)))
+    points = points.groupBy("url", "_e").agg(F.sum("_d").alias("_d"), F.max("_asked").alias("_asked"))
+    w = Window.partitionBy("url").orderBy("_e").rowsBetween(Window.unboundedPreceding, 0)
+    return points.withColumn("_base", F.sum("_d").over(w)).where("_asked").select("url", "_e", "_base")
+
+
+def _issues(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function: the first ranking of each window, then one ranking per late row.
+
+    Rows come by window, its first ranking before its late rows in arrival order.  Only the
+    current ranking is held.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, revision, top = None, 0, []
+        for batch in batches:
+            out = []
+            for end, late, offset, url, cnt in zip(*(c.to_pylist() for c in batch.columns)):
+                if end != window:
+                    window, revision, top = end, 0, []
+                if not late:
+                    top.append((-cnt, url))
+                    out.append((end, 0, None, len(top), url, cnt))
+                    continue
+                revision += 1
+                if len(top) < n or (-cnt, url) < top[-1]:
+                    top = sorted([t for t in top if t[1] != url] + [(-cnt, url)])[:n]
+                out += [(end, revision, offset, i, u, -k) for i, (k, u) in enumerate(top, 1)]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), ISSUE.types)], schema=ISSUE)
+    return run
+
 
 HOT_PAGES_REPORT_SQL = """
 WITH x AS (""" + HOT_PAGES_SQL + """)

@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 from marketpulse.operators.windows import sliding_counts
 from marketpulse.plans import pages
@@ -84,5 +86,33 @@ def test_revision_on_late_row(spark, tmp_path):
     assert issues == [(0, 1, "/a", 1), (0, 2, "/b", 1), (1, 1, "/b", 2), (1, 2, "/a", 1)]
 
 
+def test_revisions_of_many_late_rows(spark, tmp_path):
+    rng = random.Random(3)
+    # Made-up requests, a third of them up to 90 seconds behind.
+    rows = [(i, max(0, i // 4 - (rng.randrange(90) if i % 3 == 0 else 0)), f"/p{rng.randrange(6)}") for i in range(1200)]
+    _access(spark, rows).write.parquet(str(tmp_path / "access_log.parquet"))
+    got = pages.hot_pages_revisions(spark, str(tmp_path))
+    start = int(dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc).timestamp())
+    counts, late, expected, newest = defaultdict(Counter), defaultdict(list), [], None
+    for offset, second, url in rows:
+        for end in range(second // 5 * 5 + 5, second // 5 * 5 + 305, 5):
+            behind = -1 if newest is None else newest - 1 - end + 0.001
+            if behind < 0:
+                counts[end][url] += 1
+            elif behind < 60:
+                late[end].append((offset, url))
+        newest = second if newest is None else max(newest, second)
+    for end in counts.keys() | late.keys():
+        for revision, (offset, url) in enumerate([(None, None), *late[end]]):
+            if url:
+                counts[end][url] += 1
+            top = sorted((-c, u) for u, c in counts[end].items())[:3]
+            expected += [(start + end, revision, offset, i, u, -c) for i, (c, u) in enumerate(top, 1)]
+    found = got.selectExpr("unix_seconds(window_end)", "revision", "trigger_offset", "rank", "url", "cnt").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    # No window's late rows are gathered in one value.
+    assert "collect_list" not in got._jdf.queryExecution().toString()
+
+
 def test_report_matches_sql(spark, sf_small):
     assert_same_as_sql(pages.hot_pages_report(spark, sf_small), sf_small, pages.HOT_PAGES_REPORT_SQL)
