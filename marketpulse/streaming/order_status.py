@@ -21,31 +21,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..plans.orders import CREATE, MSG, PAY
 from ..session import scratch_path
 from ..sources.tables import read_table, table_path
 from .io import stream_files
 
-OUTPUT = StructType([
-    StructField("order_id", LongType()), StructField("status", StringType()),
-    StructField("create_ts", TimestampType()), StructField("pay_ts", TimestampType()),
-    StructField("deadline", TimestampType()), StructField("msg", StringType()),
-])
+OUTPUT = "order_id long, status string, create_ms long, pay_ms long"
 STATE = StructType([StructField("create_ms", LongType()), StructField("pay_ms", LongType()),
                     StructField("settled", BooleanType())])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _ts(ms):
-    return None if ms is None else pd.Timestamp(int(ms), unit="ms", tz="UTC")
-
-
 class OrderStatusProcessor(StatefulProcessor):
     """The transition table above, one order per key."""
 
@@ -57,60 +48,52 @@ class OrderStatusProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("order", STATE)
 
-    def _row(self, order_id, status, create_ms, pay_ms):
-        deadline = None if create_ms is None else create_ms + self.timeout_ms
-        return {"order_id": order_id, "status": status, "create_ts": _ts(create_ms), "pay_ts": _ts(pay_ms),
-                "deadline": _ts(deadline), "msg": MSG[status]}
-
     def _settle(self, at_ms: int):
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
         self.state.update((None, None, True))
         self.handle.registerTimer(at_ms + self.keep_ms)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
-        events = pd.concat(list(rows)).sort_values(["ts", "seq"])
-        create_ms, pay_ms, settled = self.state.get() if self.state.exists() else (None, None, False)
+    def _timer(self, create_ms: int | None, pay_ms: int | None) -> int | None:
+        """The one timer of an order without a result."""
+        return pay_ms if create_ms is None else create_ms + self.timeout_ms
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        create_ms, pay_ms, settled = self.state.get() or (None, None, False)
         if settled:
             return
-        done, out = False, []
-        for kind, ts in zip(events["event_type"], events["ts"]):
-            if done:
-                break
-            ms = int(pd.Timestamp(ts).value // 1_000_000)
+        timer = self._timer(create_ms, pay_ms)
+        status = None
+        for us, _, kind in sorted((r.us, r.seq, r.event_type) for r in rows):
+            ms = us // 1000
             if kind == CREATE:
                 if pay_ms is not None:
-                    out.append(self._row(order_id, "paid", ms, pay_ms))
-                    done = True
+                    create_ms, status = ms, "paid"
                 elif create_ms is None:
                     create_ms = ms
-                    self.handle.registerTimer(ms + self.timeout_ms)
-            elif kind == PAY:
-                if create_ms is not None:
-                    status = "paid" if ms < create_ms + self.timeout_ms else "paid_late"
-                    out.append(self._row(order_id, status, create_ms, ms))
-                    done = True
-                elif pay_ms is None:
-                    pay_ms = ms
-                    self.handle.registerTimer(ms)
-        if done:
+            elif create_ms is not None:
+                pay_ms, status = ms, "paid" if ms < create_ms + self.timeout_ms else "paid_late"
+            elif pay_ms is None:
+                pay_ms = ms
+            if status:
+                break
+        if status:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
             self._settle(ms)
-        else:
+            yield Row(order_id=key[0], status=status, create_ms=create_ms, pay_ms=pay_ms)
+        elif timer is None:
             self.state.update((create_ms, pay_ms, False))
-        if out:
-            yield pd.DataFrame(out)
+            self.handle.registerTimer(self._timer(create_ms, pay_ms))
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        found = self.state.get()
+        if found is None:
             return
-        create_ms, pay_ms, settled = self.state.get()
+        create_ms, pay_ms, settled = found
         if settled:
             self.state.clear()
             return
-        status = "timeout" if create_ms is not None else "no_create"
         self._settle(expiredTimerInfo.getExpiryTimeInMs())
-        yield pd.DataFrame([self._row(int(key[0]), status, create_ms, pay_ms)])
+        yield Row(order_id=key[0], status="timeout" if create_ms is not None else "no_create", create_ms=create_ms, pay_ms=pay_ms)
 
     def close(self) -> None:
         pass
@@ -118,10 +101,15 @@ class OrderStatusProcessor(StatefulProcessor):
 
 def order_status_stream_frame(events: DataFrame, delay: str = "0 seconds", timeout_ms: int = 900_000) -> DataFrame:
     """Outcome rows of a stream of order events, as timers and payments resolve them."""
-    kept = events.where(F.col("event_type").isin(CREATE, PAY)).select("order_id", "event_type", "ts", "seq")
-    return kept.withWatermark("ts", delay).groupBy("order_id").transformWithStateInPandas(
+    kept = events.where(F.col("event_type").isin(CREATE, PAY)).withWatermark("ts", delay).select(
+        "order_id", "event_type", "ts", "seq", F.unix_micros("ts").alias("us"))
+    found = kept.groupBy("order_id").transformWithState(
         statefulProcessor=OrderStatusProcessor(timeout_ms), outputStructType=OUTPUT,
         outputMode="Append", timeMode="EventTime")
+    msg = F.create_map(*[F.lit(x) for pair in MSG.items() for x in pair])
+    return found.select("order_id", "status", F.timestamp_millis("create_ms").alias("create_ts"),
+                        F.timestamp_millis("pay_ms").alias("pay_ts"),
+                        F.timestamp_millis(F.col("create_ms") + F.lit(timeout_ms)).alias("deadline"), msg[F.col("status")].alias("msg"))
 
 
 def use_rocksdb(spark: SparkSession) -> None:

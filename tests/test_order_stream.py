@@ -1,11 +1,13 @@
 import datetime as dt
+from unittest.mock import Mock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from marketpulse.plans import orders
 from marketpulse.sources.tables import read_table
 from marketpulse.streaming.io import read_parquet_stream
-from marketpulse.streaming.order_status import order_status_stream, order_status_stream_frame, use_rocksdb
+from marketpulse.streaming.order_status import OrderStatusProcessor, order_status_stream, order_status_stream_frame, use_rocksdb
 from tests.conftest import normalized_rows
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -50,6 +52,18 @@ def test_events_after_the_result_change_nothing(spark, tmp_path):
     assert [r.status for r in spark.read.parquet(str(tmp_path / "out")).where("order_id = 1").collect()] == ["paid"]
 
 
+def test_an_order_within_one_batch_touches_its_state_once():
+    processor, handle = OrderStatusProcessor(), Mock()
+    state = handle.getValueState.return_value
+    state.get.return_value = None
+    processor.init(handle)
+    rows = [Row(us=9_000_000, seq=2, event_type="pay"), Row(us=5_000_000, seq=1, event_type="create")]
+    out = list(processor.handleInputRows((7,), iter(rows), None))
+    assert [(r.order_id, r.status, r.create_ms, r.pay_ms) for r in out] == [(7, "paid", 5000, 9000)]
+    assert (state.get.call_count, state.update.call_count, handle.registerTimer.call_count) == (1, 1, 1)
+    assert not handle.listTimers.called and not handle.deleteTimer.called
+
+
 def test_replay_over_table(spark, sf_small):
     got = order_status_stream(spark, sf_small)
     batch = {r.order_id: r.status for r in orders.order_status(spark, sf_small).collect()}
