@@ -1,16 +1,19 @@
 """A maximum-entropy language model with classes, and the unigram model it must beat.
 
 The most frequent words are classes of their own; the others are classed by a hash of
-their last letters.  A softmax over classes uses hashed features of the two words
-before: each alone (the farther one skips a word) and both together.  A word within its class
-follows smoothed counts.  Corpus statistics come from all training texts, and gradients
-are summed over tasks.
+their last letters.  A softmax over classes uses the classes of the two words before: each
+alone (the farther one skips a word) and both together.  From there a word is found by binary
+decisions: first which class, half by half, then which part of the class.  Every decision is a
+maximum-entropy model of its own, with hashed features of the actual words before: the last one, and
+the last two.  It starts from what the softmax or the word counts say.  The few words that no
+decision parts follow smoothed counts.  Corpus statistics come from all training texts, and
+gradients are summed over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.arrays import SLICE_SCHEMA, in_slices, summed
 from marketpulse.llm.blocks import block_count, read_table, saved
-from marketpulse.llm.words import hash_strings, split_words, text_slices
+from marketpulse.llm.words import hash_strings, mix, split_words, text_slices
 
 CLASSES = 64
 TOP_WORDS = 40
@@ -28,6 +31,21 @@ PAIR_FEATURES = 1024
 SMOOTHING = 0.1
 STEPS = 15
 BLOCK_BYTES = 8 << 20
+LEARNT_BYTES = 1 << 20
+#: Halvings that part the classes, and the words that a last part of a class holds on average.
+CLASS_LEVELS = 6
+PART_WORDS = 8
+MOST_LEVELS = 12
+#: The table of weights has about one for every 32 training tokens, up to a size that still reaches every task.
+TOKENS_PER_WEIGHT = 32
+LEAST_BITS, MOST_BITS = 16, 21
+ROUNDS = 1
+#: Weights are drawn to 0 as by this much evidence.
+PRIOR = 2.0
+#: No decision is surer than this log odds, so that products of all of a word's chances stay above 0.
+MOST_ODDS = 30.0
+#: Counts of this many frequent words reach every task; those of others are looked up.
+KNOWN_WORDS = 1 << 17
 #: Hash and class of the token that ends a text; it also stands before the first word.
 END = -1
 END_CLASS = 0
@@ -63,8 +81,9 @@ class ClassModel:
     near: np.ndarray
     skip: np.ndarray
     pair: np.ndarray
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    part_tokens: np.ndarray  # of each class, by the first bits of the words' hashes
+    part_words: np.ndarray
+    grams: np.ndarray = field(default_factory=lambda: np.zeros(1 << LEAST_BITS, np.float32))
 
     def class_of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.top):
@@ -78,6 +97,69 @@ class ClassModel:
         x = x - x.max(1, keepdims=True)
         return x - np.log(np.exp(x).sum(1, keepdims=True))
 
+    @property
+    def levels(self) -> int:
+        """Halvings of a class."""
+        return self.part_tokens.shape[1].bit_length() - 1
+
+    def odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds that every decision starts from: among classes by context, and within each class."""
+        among = halvings(np.exp(self.log_classes(np.arange(CLASSES ** 2))))
+        return among, halvings(self.part_tokens + SMOOTHING * (self.part_words + 1))
+
+    def part_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.uint64) >> np.uint64(63 - self.levels) >> np.uint64(1)).astype(np.int64)
+
+    def decisions(self, odds: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, classes: np.ndarray, codes: np.ndarray,
+                  starts: np.ndarray) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level: the tokens that come to it, their way (0 or 1), their log odds of 1, and the weights of both features.
+
+        ``classes`` are those of the distinct words, ``codes`` the tokens and ``starts`` where texts begin.
+        """
+        among, within = odds
+        contexts = contexts_of(classes[codes], starts)
+        one, two = before(hashes, codes, starts)
+        wide = np.flatnonzero((classes > TOP_WORDS)[codes])
+        path = self.part_of(hashes)
+        for level in range(CLASS_LEVELS + self.levels):
+            if level == CLASS_LEVELS:
+                one, two, codes = one[wide], two[wide], codes[wide]
+            if level < CLASS_LEVELS:
+                at, node = slice(None), (1 << level) | (classes >> CLASS_LEVELS - level)
+                way, name = classes >> CLASS_LEVELS - 1 - level & 1, node
+                start = among.ravel().take(contexts * CLASSES + node[codes])
+            else:
+                down = level - CLASS_LEVELS
+                at, node = wide, (1 << down) | (path >> self.levels - down)
+                way, name = path >> self.levels - 1 - down & 1, (node << CLASS_LEVELS | classes) + CLASSES
+                start = within[classes, node].take(codes)
+            salt = (name * 0x9E3779B1 & 0xFFFFFFFF).astype(np.uint32).take(codes)
+            shift = np.uint32(33 - len(self.grams).bit_length())
+            near, far = (((x ^ salt) * np.uint32(0x85EBCA6B) >> shift).astype(np.int64) for x in (one, two))
+            yield at, way.astype(np.float32).take(codes), start + self.grams.take(near) + self.grams.take(far), near, far
+
+
+def halvings(mass: np.ndarray) -> np.ndarray:
+    """Log odds of the upper half at every node of a binary tree (children of k: 2 k and 2 k + 1) over the columns of ``mass``."""
+    n = mass.shape[1]
+    tree = np.concatenate([np.zeros_like(mass), np.maximum(mass, 1e-30)], axis=1)
+    odds = np.zeros((len(mass), n), np.float32)
+    for k in range(n - 1, 0, -1):
+        tree[:, k] = tree[:, 2 * k] + tree[:, 2 * k + 1]
+        odds[:, k] = np.log(tree[:, 2 * k + 1] / tree[:, 2 * k])
+    return odds
+
+
+def before(hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the word before each token and of the two words before it; ``END`` stands before a text."""
+    words = mix(hashes.view(np.uint64))
+    begin, border = starts[:-1], mix(np.array([END]).view(np.uint64))[0]
+    one = np.roll(words[codes], 1)
+    one[begin] = border
+    two = np.roll(one, 1)
+    two[begin] = border
+    return (one >> np.uint64(32)).astype(np.uint32), (mix(one + two * np.uint64(3)) >> np.uint64(32)).astype(np.uint32)
+
 
 def pair_feature(contexts: np.ndarray) -> np.ndarray:
     return (contexts * 2654435761 >> 7) % PAIR_FEATURES
@@ -94,14 +176,48 @@ def contexts_of(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return one * CLASSES + two
 
 
-def train(docs: DataFrame, words: DataFrame, text_col: str = "text", steps: int = STEPS) -> ClassModel:
-    """Fit on ``docs`` and their saved ``vocabulary``."""
+def train(docs: DataFrame, words: DataFrame, text_col: str = "text", steps: int = STEPS, rounds: int = ROUNDS) -> ClassModel:
+    """Fit on ``docs`` and their saved ``vocabulary``: the softmax over classes in ``steps``, then the word features in ``rounds``."""
     top = [r["h"] for r in words.where(F.col("h") != END).orderBy(F.desc("n"), "h").limit(TOP_WORDS).collect()]
-    zeros = np.zeros((CLASSES, CLASSES))
-    model = ClassModel(np.array(sorted(top), np.int64), zeros, zeros.copy(), np.zeros((PAIR_FEATURES, CLASSES)),
-                       np.zeros(CLASSES), np.zeros(CLASSES))
-    for r in words.where(~F.col("h").isin(top)).groupBy("c").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        model.class_tokens[r["c"]], model.class_words[r["c"]] = r["n"], r["v"]
+    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    levels = min(max(n_words // (PART_WORDS * (CLASSES - TOP_WORDS)), 1).bit_length() - 1, MOST_LEVELS)
+    zeros, parts = np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, 1 << levels))
+    bits = min(max((n_tokens // TOKENS_PER_WEIGHT).bit_length(), LEAST_BITS), MOST_BITS)
+    model = ClassModel(np.array(sorted(top), np.int64), zeros, zeros.copy(), np.zeros((PAIR_FEATURES, CLASSES)), parts, parts.copy(),
+                       np.zeros(1 << bits, np.float32))
+    part = F.shiftrightunsigned(F.shiftrightunsigned("h", 63 - levels), 1)
+    for r in words.where(~F.col("h").isin(top)).groupBy("c", part.alias("p")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        model.part_tokens[r["c"], r["p"]], model.part_words[r["c"], r["p"]] = r["n"], r["v"]
+    learn_classes(model, docs, text_col, steps)
+    for _ in range(rounds):
+        learn_grams(model, docs, text_col)
+    return model
+
+
+def learn_grams(model: ClassModel, docs: DataFrame, text_col: str) -> None:
+    """One Newton step for the weights of all word features, over all texts; each weight takes its own curvature."""
+    shared, size = docs.sparkSession.sparkContext.broadcast((model, model.odds())), len(model.grams)
+
+    def slope(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (model, odds), total = shared.value, np.zeros((2, size), np.float32)
+        for batch in text_slices(batches, 0, LEARNT_BYTES):
+            hashes, endings, codes, starts = tokens(batch.column(0))
+            for _, way, odd, *weights in model.decisions(odds, hashes, model.class_of(hashes, endings), codes, starts):
+                chance = 1 / (1 + np.exp(-np.clip(odd, -MOST_ODDS, MOST_ODDS)))
+                miss, bend = way - chance, chance * (1 - chance)
+                for at in weights:
+                    np.add.at(total[0], at, miss)
+                    np.add.at(total[1], at, bend)
+        yield from in_slices(total, 64)
+
+    miss, bend = summed(docs.select(text_col).mapInArrow(slope, SLICE_SCHEMA), np.float32, (2, size))
+    # Two features meet in every decision, so each makes up for half of the miss.
+    model.grams = model.grams + (miss - PRIOR * model.grams) / (2 * bend + PRIOR)
+    shared.unpersist()
+
+
+def learn_classes(model: ClassModel, docs: DataFrame, text_col: str, steps: int) -> None:
+    """Fit the softmax over classes to the classes of the two words before."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES ** 3, np.int64)
@@ -155,16 +271,26 @@ def train(docs: DataFrame, words: DataFrame, text_col: str = "text", steps: int
         second += 0.01 * (gradient ** 2 - second)
         weights = weights - 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
         model.near, model.skip, model.pair = np.split(weights, [CLASSES, 2 * CLASSES])
-    return model
+
+
+def counts_of(hashes: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each hash in the sorted ``known``, or 0."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, counts[at], 0)
 
 
 def score_texts(docs: DataFrame, words: DataFrame, model: ClassModel, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (log10) of every row; a null text is only its end.
 
-    Documents are scored in blocks; a block fetches the counts of its own distinct tokens.
+    Documents are scored in blocks; a block fetches the counts of its rarer tokens.
     """
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    often = words.select("h", "n").orderBy(F.desc("n"), "h").limit(KNOWN_WORDS).toArrow().sort_by("h")
+    often = np.stack([often["h"].to_numpy(), often["n"].to_numpy()])
+    shared = docs.sparkSession.sparkContext.broadcast((model, model.odds(), often))
     blocks = block_count(docs, text_col, BLOCK_BYTES)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(blocks)).cast("int").alias("block"))
@@ -172,7 +298,8 @@ def score_texts(docs: DataFrame, words: DataFrame, model: ClassModel, id_col: st
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
             hashes, _, codes, starts = tokens(batch.column(1))
-            block = np.repeat(batch.column(0).to_numpy(), np.diff(starts)).astype(np.int64)
+            rare = (counts_of(hashes, *shared.value[2]) == 0)[codes]
+            block, codes = np.repeat(batch.column(0).to_numpy(), np.diff(starts)).astype(np.int64)[rare], codes[rare]
             pairs = np.unique(block * len(hashes) + codes)
             yield pa.RecordBatch.from_arrays([pa.array((pairs // len(hashes)).astype(np.int32)), pa.array(hashes[pairs % len(hashes)])],
                                              ["block", "h"])
@@ -183,21 +310,19 @@ def score_texts(docs: DataFrame, words: DataFrame, model: ClassModel, id_col: st
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("h")
         h, n = known["h"].to_numpy(), known["n"].to_numpy()
+        model, odds, often = shared.value
         out = []
-        for batch in text_slices(texts.select(["doc_id", "text"]).to_batches(), 1):
+        for batch in text_slices(texts.select(["doc_id", "text"]).to_batches(), 1, LEARNT_BYTES):
             hashes, endings, codes, starts = tokens(batch.column(1))
-            times = np.zeros(len(hashes))
-            if len(h):
-                at = np.minimum(np.searchsorted(h, hashes), len(h) - 1)
-                times = np.where(h[at] == hashes, n[at], 0).astype(np.float64)
+            times = np.maximum(counts_of(hashes, *often), counts_of(hashes, h, n)).astype(np.float64)
             base = np.log10((times + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-            classes = model.class_of(hashes, endings)
-            single = classes <= TOP_WORDS
-            inside = np.where(single, 0.0, np.log10((times + SMOOTHING) / (
-                model.class_tokens[classes] + SMOOTHING * (model.class_words[classes] + 1))))
-            own = classes[codes]
-            contexts, place = np.unique(contexts_of(own, starts), return_inverse=True)
-            full = inside[codes] + model.log_classes(contexts)[place, own] / np.log(10)
+            classes, part = model.class_of(hashes, endings), model.part_of(hashes)
+            full = np.where(classes <= TOP_WORDS, 0.0, np.log10((times + SMOOTHING) / (
+                model.part_tokens[classes, part] + SMOOTHING * (model.part_words[classes, part] + 1))))[codes]
+            chance = np.ones(len(codes))
+            for at, way, odd, *_ in model.decisions(odds, hashes, classes, codes, starts):
+                chance[at] /= 1 + np.exp((1 - 2 * way) * np.clip(odd, -MOST_ODDS, MOST_ODDS))
+            full += np.log10(chance)
             begin = starts[:-1]
             out.append(pa.table({
                 "doc_id": batch.column(0), "n_tokens": np.diff(starts),
