@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.session import brief_shuffles
+
 SLICE_SCHEMA = "slice int, salt int, data binary"
 _SALTS = 32
 
@@ -38,8 +40,9 @@ def summed(rows: DataFrame, dtype: type, shape: tuple[int, ...]) -> np.ndarray:
                  pa.array([totals[k].tobytes() for k in keys], pa.binary())], ["slice", "salt", "data"])
 
     partial = rows.repartition("slice", "salt").mapInArrow(add, SLICE_SCHEMA)
-    final = partial.withColumn("salt", F.lit(0)).repartition("slice").mapInArrow(add, SLICE_SCHEMA)
-    parts = {r["slice"]: np.frombuffer(r["data"], dtype) for r in final.collect()}
+    with brief_shuffles(rows.sparkSession):
+        final = partial.withColumn("salt", F.lit(0)).repartition("slice").mapInArrow(add, SLICE_SCHEMA)
+        parts = {r["slice"]: np.frombuffer(r["data"], dtype) for r in final.collect()}
     if not parts:
         return np.zeros(shape, dtype)
     return np.concatenate([parts[k] for k in sorted(parts)]).reshape(shape)

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.session import brief_shuffles
+
 #: 4 MB a filter.
 FILTER_BITS = 25
 
@@ -15,8 +17,9 @@ class Filter:
 
     def __init__(self, hashes: DataFrame):
         cell = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - FILTER_BITS)
-        rows = hashes.groupBy(F.shiftright(cell, 15).alias("part")).agg(
-            F.bitmap_construct_agg(cell.bitwiseAND(F.lit(32767))).alias("bits")).collect()
+        with brief_shuffles(hashes.sparkSession):
+            rows = hashes.groupBy(F.shiftright(cell, 15).alias("part")).agg(
+                F.bitmap_construct_agg(cell.bitwiseAND(F.lit(32767))).alias("bits")).collect()
         bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
         for row in rows:
             bits[row.part] = np.frombuffer(row.bits, np.uint8)

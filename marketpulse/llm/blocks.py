@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.session import checkpoint_root
+from marketpulse.session import brief_shuffles, checkpoint_root
 
 #: ASCII white space, the only characters that separate words here.
 WHITESPACE = " \t\n\x0b\f\r"
@@ -24,7 +24,8 @@ def ascii_lower(text: Column) -> Column:
 def saved(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder, so lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    with brief_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()  # a new frame, as the setting holds for frames made after it
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
