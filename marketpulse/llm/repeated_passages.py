@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.blocks import block_count, read_table
 from marketpulse.llm.words import mix, text_slices
+from marketpulse.session import staged
 
 GRAM = 16  # two 8-byte words
 BLOCK_BYTES = 8 << 20
@@ -186,10 +187,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     held, same = rows.select("d", "text", "block").mapInArrow(anchors, "d long, block int, s long, a long"), Window.partitionBy("a")
     shared = held.select("d", "block", "s", "a", F.min("d").over(same).alias("low"), F.max("d").over(same).alias("high"),
-                         (F.min("s").over(same) == F.max("s").over(same)).alias("alike")).where("low < high")
+                         (F.min("s").over(same) == F.max("s").over(same)).alias("alike")).where("low < high AND (low < d OR NOT alike)")
+    # Few segments are shared.  They are written down, so that the exchange of all segments is gone before texts are exchanged.
+    shared = staged(shared.select("block", "alike", F.when(F.col("alike"), F.col("s")).otherwise(F.col("a")).alias("key"),
+                                  F.when(F.col("alike"), F.col("low")).alias("low")), "shared-segments")
     # Where all segments of an anchor are alike, the first document of their windows is known without their bytes.
-    direct = shared.where("alike AND low < d").select("block", "s", F.array(F.lit(0).cast("long")).alias("places"), F.array("low").alias("docs"))
-    wanted = shared.where("NOT alike").select("a", "block")
+    direct = shared.where("alike").select("block", F.col("key").alias("s"), F.array(F.lit(0).cast("long")).alias("places"), F.array("low").alias("docs"))
+    wanted = shared.where("NOT alike").select(F.col("key").alias("a"), "block")
 
     def pick(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         common = np.unique(wanted["a"].to_numpy())
