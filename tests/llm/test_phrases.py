@@ -60,3 +60,19 @@ def test_first_words_that_share_a_filter_bit(spark, monkeypatch, places):
     rows = [("en", f"{rare} stone")] * 4 + [("en", f"{common} river")] * 40 + [("en", f"{common} lake")] * 9
     got = phrases.top_phrases(spark.createDataFrame(rows, "lang string, text string"), places=places, min_count=3).collect()
     assert sorted(map(tuple, got)) == plain_phrases(rows, places, 3)
+
+
+def test_texts_reach_python_a_few_megabytes_at_once(spark, monkeypatch):
+    def watched(step):
+        def run(batches):
+            for batch in batches:
+                assert batch.nbytes < 3 << 20
+                yield from step(iter([batch]))
+        return run
+
+    encoder = phrases._encoder
+    monkeypatch.setattr(phrases, "_word_counts", watched(phrases._word_counts))
+    monkeypatch.setattr(phrases, "_encoder", lambda frequent: watched(encoder(frequent)))
+    docs = spark.range(4000).repartition(1).selectExpr("'en' AS lang", "repeat('one two. ', 250) AS text")
+    assert [tuple(r) for r in phrases.top_phrases(docs).collect()] == [
+        ("en", 1, "one two", 1_000_000, 1_000_000, 1_000_000, 2_000_000, 2000)]
