@@ -30,6 +30,8 @@ from marketpulse.llm.words import text_slices
 
 BLOCK_BYTES = 8 << 20
 CHUNKS_AT_ONCE = 4096
+#: Chunks of up to KNOWN_BYTES whose ids a worker remembers.
+KNOWN_CHUNKS, KNOWN_BYTES = 1 << 18, 32
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "source string, ids array<int>")
@@ -43,6 +45,44 @@ _WORD_ENDS = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
 _MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 
+class _Known:
+    """Chunks that a worker has encoded, with their ids: most words of a block occur in earlier ones too."""
+
+    def __init__(self):
+        self.chunks, self.ids = pa.array([], pa.large_string()), np.zeros(0, "<u4")
+        self.sizes, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encoded(self, chunks: pa.LargeStringArray, tok: Tokenizer, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What ``_encoded_chunks`` gives for distinct chunks; only new ones are encoded."""
+        found = pc.index_in(chunks, value_set=self.chunks)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        place = found.fill_null(0).to_numpy().astype(np.int64)
+        place[new] = len(self.chunks) + np.arange(new.sum())
+        fresh = chunks.filter(pa.array(new))
+        ids, starts, sizes = _encoded_chunks(fresh, tok, widths)
+        starts = np.concatenate([np.cumsum(self.sizes) - self.sizes, starts + len(self.ids)])
+        ids, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        self._keep(pa.concat_arrays([self.chunks, fresh]), ids, starts, sizes, place)
+        return ids, starts[place], sizes[place]
+
+    def _keep(self, chunks: pa.LargeStringArray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, used: np.ndarray) -> None:
+        """Remember the short chunks; once they are too many, the half that was used most."""
+        uses = np.append(self.uses, np.zeros(len(chunks) - len(self.uses), np.int64))
+        uses[used] += 1
+        kept = np.flatnonzero(pc.less_equal(pc.binary_length(chunks), KNOWN_BYTES).to_numpy(zero_copy_only=False))
+        if len(kept) > KNOWN_CHUNKS:
+            kept = kept[np.argsort(-uses[kept], kind="stable")[:KNOWN_CHUNKS // 2]]
+            uses //= 2
+        self.chunks, self.ids = chunks.take(pa.array(kept)), _gathered(ids, starts[kept], sizes[kept])
+        self.sizes, self.uses = sizes[kept], uses[kept]
+
+
+@lru_cache(maxsize=2)
+def _known(path: str) -> _Known:
+    """The chunks that this worker knows for the tokenizer of ``path``."""
+    return _Known()
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
     """The tokenizer, and how many bytes each id stands for if it works on bytes and never joins certain neighbours."""
@@ -79,6 +119,11 @@ def _encoded(texts: list[str], tok: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes
 
 
+def _gathered(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ids of several chunks, one after the other."""
+    return ids[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+
+
 def _encoded_chunks(chunks: pa.LargeStringArray, tok: Tokenizer, widths: np.ndarray) -> tuple[np.ndarray, ...]:
     """All ids, and for each chunk where its own begin and how many they are.
 
@@ -110,11 +155,12 @@ def _encoded_chunks(chunks: pa.LargeStringArray, tok: Tokenizer, widths: np.ndar
     return np.concatenate([np.zeros(0, "<u4"), *parts]), starts, sizes
 
 
-def token_ids(texts: pa.Array, tok: Tokenizer, widths: np.ndarray | None) -> Iterator[np.ndarray]:
+def token_ids(texts: pa.Array, tok: Tokenizer, widths: np.ndarray | None, known: _Known | None = None) -> Iterator[np.ndarray]:
     """The ids of each text as the tokenizer gives them without adding special tokens.
 
     A byte-level tokenizer never joins a character with white space after it, nor a word
-    with a mark after it, so each distinct chunk between such places is encoded once.
+    with a mark after it, so each distinct chunk between such places is encoded once,
+    and not at all if it is ``known``.
     Texts that spell out a special token, and texts for other tokenizers, are encoded whole.
     """
     whole = np.full(len(texts), widths is None)
@@ -123,15 +169,14 @@ def token_ids(texts: pa.Array, tok: Tokenizer, widths: np.ndarray | None) -> Ite
     chunks, counts = _chunks(pc.if_else(pa.array(whole), "", texts))
     coded = chunks.dictionary_encode()
     codes = coded.indices.to_numpy()
-    ids, starts, sizes = _encoded_chunks(coded.dictionary, tok, widths)
+    ids, starts, sizes = (known or _Known()).encoded(coded.dictionary, tok, widths)
     first = 0
     for i, n in enumerate(counts):
         if whole[i]:
             yield _encoded([texts[i].as_py()], tok)[0]
             continue
         own = codes[first:first + n]
-        size = sizes[own]
-        yield ids[np.arange(size.sum()) + np.repeat(starts[own] - np.cumsum(size) + size, size)]
+        yield _gathered(ids, starts[own], sizes[own])
         first += n
 
 
@@ -203,7 +248,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
         texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         end = np.array([end_id], "<u4")
         ids = [np.concatenate([x, end]) for batch in text_slices(texts.select(["text"]).to_batches(), 0)
-               for x in token_ids(batch.column(0).fill_null(""), *_tokenizer(tokenizer))]
+               for x in token_ids(batch.column(0).fill_null(""), *_tokenizer(tokenizer), _known(tokenizer))]
         texts = texts.drop_columns(["text"])
         names, doc_ids = texts["source"].to_pylist(), texts["doc_id"].to_pylist()
         queues: dict[str, deque] = {}

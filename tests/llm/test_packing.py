@@ -40,3 +40,24 @@ def test_every_window_is_near_the_mixture_of_twenty_sources():
     apart = [sum(abs(c[s] / 2048 - shares[s] / total) for s in shares) / 2 for c in full]
     assert len(full) > 20 and max(apart) < 0.12, max(apart)
     assert all(sum(used[w].values()) == 2048 for w in list(used)[:-1])
+
+
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    encode, seen = packing._encoded, []
+    monkeypatch.setattr(packing, "_encoded", lambda texts, tok: seen.extend(texts) or encode(texts, tok))
+    tokenizer, known = packing._tokenizer(packing.tokenizer_path()), packing._Known()
+    first, second = "one two three, four", "four two (three) one five, two"
+    for text in (first, second):
+        seen.clear()
+        assert [x.tolist() for x in packing.token_ids(pa.array([text]), *tokenizer, known)] == [PLAIN.encode(text, add_special_tokens=False).ids]
+    assert "five" in "".join(seen) and "two" not in "".join(seen)
+
+
+def test_ids_stay_right_when_remembered_words_are_dropped(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_CHUNKS", 12)
+    tokenizer, known, rng = packing._tokenizer(packing.tokenizer_path()), packing._Known(), np.random.default_rng(3)
+    for _ in range(60):
+        texts = ["".join(rng.choice([*PARTS, " river", " stone", " " + "long" * 12], 9)) for _ in range(3)]
+        got = [x.tolist() for x in packing.token_ids(pa.array(texts), *tokenizer, known)]
+        assert got == [PLAIN.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(known.chunks) <= 12 and max(map(len, known.chunks.to_pylist()), default=0) <= packing.KNOWN_BYTES
